@@ -13,8 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bidscope.layout import ID_COLUMNS
 from bidscope.sources.tables import read_table
 
+# Device-ID columns keep their nulls: every ID function treats null as blank.
+# Leaving them out of the null-replacing projection also keeps Catalyst's
+# constraint inference from substituting fifteen aliases into the ID filter, which
+# grows exponentially with the number of aliased columns it references.
+_NULLABLE = frozenset(c for c, _ in ID_COLUMNS)
+
 
 def _zero_for(data_type: T.DataType):
     if isinstance(data_type, T.StringType):
@@ -26,11 +33,12 @@ def _zero_for(data_type: T.DataType):
     return None
 
 
-def normalize_log(log: DataFrame) -> DataFrame:
-    """Replace nulls by ``''`` in string columns and by 0 in numeric ones."""
+def normalize_log(log: DataFrame, keep_nulls=_NULLABLE) -> DataFrame:
+    """Replace nulls by ``''`` in string columns and by 0 in numeric ones, except in
+    the ``keep_nulls`` columns (the device IDs by default)."""
     cols = []
     for field in log.schema.fields:
-        zero = _zero_for(field.dataType)
+        zero = None if field.name in keep_nulls else _zero_for(field.dataType)
         c = F.col(f"`{field.name}`")
         cols.append(F.coalesce(c, zero).alias(field.name) if zero is not None else c)
     return log.select(*cols)
