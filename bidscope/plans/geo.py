@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidscope.operators import geo as G
 from bidscope.operators.ids import with_primary_id
+from bidscope.plans import reference_sql as Q
 from bidscope.session import run_dir
 from bidscope.sources.log import read_log_table
 from bidscope.sources.store import VersionedTable
@@ -24,28 +25,9 @@ def in_bounds_points(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-_PARSE = (
-    "CASE WHEN NOT regexp_full_match(t, '[+-]?(NaN|Infinity|([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)') "
-    "THEN 0.0 WHEN t LIKE '%NaN' THEN 'NaN'::DOUBLE WHEN t LIKE '-%Infinity' THEN '-Infinity'::DOUBLE "
-    "WHEN t LIKE '%Infinity' THEN 'Infinity'::DOUBLE "
-    "ELSE coalesce(TRY_CAST(regexp_replace(t, '[dDfF]$', '') AS DOUBLE), "
-    "CASE WHEN regexp_matches(t, '[eE][+]?[0-9]') THEN (CASE WHEN t LIKE '-%' THEN -1 ELSE 1 END) * 'Infinity'::DOUBLE "
-    "ELSE 0.0 END) END"
-)
-
-
-def parse_double_sql(expr: str) -> str:
-    """DuckDB form of the ingest double rule applied to ``expr``."""
-    trimmed = f"regexp_replace(coalesce({expr}, ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
-    return f"(SELECT {_PARSE} FROM (SELECT {trimmed} AS t))"
-
-
 IN_BOUNDS_POINTS_SQL = (
-    f"WITH p AS (SELECT sessionid, {parse_double_sql('long')} AS long_value, "
-    f"{parse_double_sql('lat')} AS lat_value FROM bid_log)\n"
-    "SELECT sessionid, long_value, lat_value FROM p "
-    "WHERE NOT isnan(long_value) AND NOT isnan(lat_value) "
-    "AND long_value BETWEEN 73 AND 135 AND lat_value BETWEEN 3 AND 54"
+    f"WITH {Q.in_bounds_cte('bid_log', 'points', 'sessionid, long, lat')}\n"
+    "SELECT sessionid, long_value, lat_value FROM points"
 )
 
 
@@ -64,23 +46,48 @@ def geohash_cells(spark: SparkSession, tables: str) -> DataFrame:
     return G.cell_counts(_cells(spark, tables))
 
 
+GEOHASH_CELLS_SQL = (
+    f"WITH {Q.normalized_log()},\n{Q.in_bounds_cte('log', 'points', 'long, lat')},\n{Q.geohash_ctes('points')}\n"
+    "SELECT geohash, count(*) AS rows, "
+    "count(DISTINCT CAST(long_value AS VARCHAR) || ',' || CAST(lat_value AS VARCHAR)) AS points "
+    "FROM cells GROUP BY 1"
+)
+
+
 def cell_areas(spark: SparkSession, tables: str) -> DataFrame:
     """Every visited cell with its cached business areas."""
     cache, bound = _cache(spark, tables)
     return G.cell_areas(_cells(spark, tables), cache, bound)
 
 
+CELL_AREAS_SQL = (
+    f"WITH {Q.normalized_log()},\n{Q.in_bounds_cte('log', 'points', 'long, lat')},\n{Q.geohash_ctes('points')},\n"
+    "visited AS (SELECT DISTINCT geohash FROM cells)\n"
+    "SELECT v.geohash, a.geohash IS NOT NULL AS cached, "
+    "CASE WHEN a.areas IS NULL THEN CAST([] AS VARCHAR[]) ELSE list_filter(string_split(a.areas, ','), lambda n: n <> '') END AS areas "
+    "FROM visited v LEFT JOIN area_cache a ON v.geohash = a.geohash"
+)
+
+
 def area_cache_misses(spark: SparkSession, tables: str) -> DataFrame:
     """Visited cells to geocode, each with its smallest point."""
     cache, bound = _cache(spark, tables)
     return G.cache_misses(_cells(spark, tables), cache, bound)
 
 
+AREA_CACHE_MISSES_SQL = (
+    f"WITH {Q.normalized_log()},\n{Q.refreshed_cache_ctes()}\nSELECT geohash, long_value, lat_value FROM misses"
+)
+
+
 def reply_areas(spark: SparkSession, tables: str) -> DataFrame:
     """Business-area names of each stored geocoder reply."""
     return G.reply_areas(read_table(spark, tables, "geo_replies"))
 
 
+REPLY_AREAS_SQL = f"WITH {Q.reply_areas_cte()}\nSELECT request_id, long, lat, areas FROM answers"
+
+
 def refresh_area_cache(
     spark: SparkSession, tables: str, cache_root: str, log: DataFrame | None = None
 ) -> tuple[DataFrame, int]:
@@ -108,6 +115,9 @@ def area_cache_refresh(spark: SparkSession, tables: str, cache_root: str | None
     return refresh_area_cache(spark, tables, cache_root or run_dir(spark, "area_cache"))[0]
 
 
+AREA_CACHE_REFRESH_SQL = f"WITH {Q.normalized_log()},\n{Q.refreshed_cache_ctes()}\nSELECT geohash, areas FROM refreshed"
+
+
 def area_tags(spark: SparkSession, tables: str, cache_root: str | None = None) -> DataFrame:
     """Business-area tags ``(sessionid, user_id, tag, weight)`` of identified in-bounds rows."""
     log = read_log_table(spark, tables)
@@ -121,6 +131,17 @@ def business_area_tags(spark: SparkSession, tables: str) -> DataFrame:
     return area_tags(spark, tables)
 
 
+_AREA_TAG_CTES = (
+    f"WITH {Q.normalized_log()},\n{Q.identified_cte()},\n{Q.refreshed_cache_ctes()},\n{Q.area_tag_rows_cte()}"
+)
+BUSINESS_AREA_TAGS_SQL = f"{_AREA_TAG_CTES}\nSELECT sessionid, user_id, tag, weight FROM area_tags"
+
+
 def area_visit_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Per business area: tagged rows and distinct users."""
     return G.area_visits(area_tags(spark, tables))
+
+
+AREA_VISIT_COUNTS_SQL = (
+    f"{_AREA_TAG_CTES}\nSELECT tag AS area, count(*) AS rows, count(DISTINCT user_id) AS users FROM area_tags GROUP BY 1"
+)

@@ -9,6 +9,7 @@ from bidscope.operators import profiles as PR
 from bidscope.operators import tags as TG
 from bidscope.operators.ids import with_all_ids, with_primary_id
 from bidscope.plans.geo import area_tags
+from bidscope.plans import reference_sql as Q
 from bidscope.plans.lookups import keyword_list
 from bidscope.plans.reports import catalog
 from bidscope.session import run_dir
@@ -135,10 +136,74 @@ def daily_profiles(
     """The daily profile job: tag the log per user, store the profiles under ``day`` and
     return them. ``day`` is a label; it does not filter the log."""
     store = open_profile_store(spark, tables, store_root or run_dir(spark, "profile_store"))
-    store.upsert_day(day, packed_profiles(spark, tables, cache_root))
-    return store.read_day(day).select("user_id", F.lit(day).alias("day"), "tags")
+    packed = packed_profiles(spark, tables, cache_root).checkpoint()
+    store.upsert_day(day, packed)
+    written = store.read_day(day).join(packed.select("user_id"), "user_id", "left_semi")
+    return written.select("user_id", F.lit(day).alias("day"), "tags")
 
 
 def profile_store_rows_after_upsert(spark: SparkSession, tables: str, day: str = DEFAULT_DAY) -> DataFrame:
     """What the store holds after an upsert for ``day``, computed without writing."""
     return upsert_store_rows(read_table(spark, tables, "profile_history"), packed_profiles(spark, tables), day)
+
+
+_IDS = f"WITH {Q.normalized_log()},\n{Q.identified_cte()}"
+
+PRIMARY_IDS_SQL = f"{_IDS}\nSELECT sessionid, user_id FROM ids"
+
+ALL_IDS_SQL = (
+    f"WITH {Q.normalized_log()}\n"
+    f"SELECT sessionid, ids FROM (SELECT sessionid, {Q.all_ids_sql()} AS ids FROM log) WHERE len(ids) > 0"
+)
+
+ROW_TAGS_SQL = f"{_IDS},\n{Q.row_tag_rows_cte()}\nSELECT sessionid, user_id, tag, weight FROM row_tag_rows"
+
+KEYWORD_TAGS_SQL = (
+    f"{_IDS},\n{Q.keyword_rows_cte(keep=True)}\n"
+    "SELECT user_id, tag, CAST(sum(weight) AS BIGINT) AS weight FROM keyword_rows GROUP BY 1, 2"
+)
+
+KEYWORD_TAGS_DROP_SQL = (
+    f"{_IDS},\n{Q.keyword_rows_cte(keep=False)}\n"
+    "SELECT user_id, tag, CAST(sum(weight) AS BIGINT) AS weight FROM keyword_rows GROUP BY 1, 2"
+)
+
+APP_TAGS_WITH_FALLBACK_SQL = (
+    f"{_IDS},\n{Q.app_dictionary_cte('tab')}\n"
+    "SELECT user_id, tag, CAST(count(*) AS BIGINT) AS weight FROM (\n"
+    f"  SELECT user_id, 'APP' || CASE WHEN {Q.not_blank('ids.appname')} THEN ids.appname "
+    f"WHEN {Q.not_blank('ids.appid')} THEN coalesce(apps.appname, ids.appid) END AS tag\n"
+    "  FROM ids LEFT JOIN apps ON ids.appid = apps.appid\n"
+    ") WHERE tag IS NOT NULL GROUP BY 1, 2"
+)
+
+_PROFILES = f"WITH {Q.profile_ctes()}"
+
+USER_PROFILES_SQL = f"{_PROFILES}\nSELECT user_id, tag, weight FROM profiles"
+
+PACKED_PROFILES_SQL = f"{_PROFILES}\nSELECT user_id, tags FROM packed"
+
+PROFILE_PREVIEW_SQL = f"{_PROFILES}\nSELECT user_id, tags FROM packed ORDER BY user_id LIMIT 20"
+
+TAG_AUDIENCE_SIZES_SQL = (
+    f"{_PROFILES}\nSELECT tag, count(DISTINCT user_id) AS users, CAST(sum(weight) AS BIGINT) AS weight "
+    "FROM profiles GROUP BY 1"
+)
+
+PROFILE_HISTORY_ROLLUP_SQL = """
+WITH parts AS (SELECT user_id, day, string_split(tags, ',') AS p FROM profile_history),
+pairs AS (
+  SELECT user_id, day, p[2 * i + 1] AS tag, p[2 * i + 2] AS w
+  FROM (SELECT user_id, day, p, unnest(range(0, len(p) // 2)) AS i FROM parts)
+)
+SELECT user_id, tag, CAST(sum(CAST(w AS BIGINT)) AS BIGINT) AS weight, count(DISTINCT day) AS days
+FROM pairs WHERE regexp_full_match(w, '[+-]?[0-9]+') GROUP BY 1, 2
+"""
+
+PROFILE_STORE_UPSERT_SQL = (
+    f"{_PROFILES}\n"
+    f"SELECT user_id, day, tags FROM profile_history WHERE NOT (day = '{DEFAULT_DAY}' AND user_id IN (SELECT user_id FROM packed))\n"
+    f"UNION ALL SELECT user_id, '{DEFAULT_DAY}' AS day, tags FROM packed"
+)
+
+DAILY_PROFILES_SQL = f"{_PROFILES}\nSELECT user_id, '{DEFAULT_DAY}' AS day, tags FROM packed"

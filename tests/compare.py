@@ -35,7 +35,7 @@ def _norm(v, digits: int):
     if hasattr(v, "asDict"):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "as_integer_ratio") and not isinstance(v, int):
