@@ -77,12 +77,14 @@ REPORT_TAIL = (
 )
 
 
-def funnel_sql(keys: list[tuple[str, str]], rules: str, source: str = "log", ctes: str = "") -> str:
+def funnel_sql(
+    keys: list[tuple[str, str]], rules: str, source: str = "log", ctes: str = "", log_table: str = "bid_log"
+) -> str:
     """A full report query: ``keys`` are (expression, alias) pairs evaluated per row."""
     key_select = ", ".join(f"{expr} AS {alias}" for expr, alias in keys)
     key_names = ", ".join(alias for _, alias in keys)
     group_by = ", ".join(str(i + 1) for i in range(len(keys)))
-    with_clause = f"WITH {normalized_log()}" + (f",\n{ctes}" if ctes else "")
+    with_clause = f"WITH {normalized_log(source=log_table)}" + (f",\n{ctes}" if ctes else "")
     return (
         f"{with_clause},\nagg AS (\n  SELECT {key_select},\n    " + ",\n    ".join(metric_sums(rules))
         + f"\n  FROM {source}\n  GROUP BY {group_by}\n)\nSELECT {key_names}, {REPORT_TAIL} FROM agg"
