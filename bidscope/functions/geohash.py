@@ -9,7 +9,7 @@ columns, so it stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The geohash base-32 alphabet.
@@ -22,20 +22,43 @@ def _axis(value: Column, offset: float, span: float, bits: int) -> Column:
     return F.least(scaled, F.lit(top)).cast("long")
 
 
-def geohash(long: Column, lat: Column, precision: int = 8) -> Column:
-    """The ``precision``-character geohash of a point (precision must make whole x/y pairs)."""
+def _spread(v: Column, bits: int) -> Column:
+    """Moves bit i of a ``bits``-wide value to bit 2i (a Morton spread), for bits <= 32."""
+    if bits > 32:
+        raise ValueError("at most 32 bits per axis")
+    steps = [
+        (16, 0x0000FFFF0000FFFF),
+        (8, 0x00FF00FF00FF00FF),
+        (4, 0x0F0F0F0F0F0F0F0F),
+        (2, 0x3333333333333333),
+        (1, 0x5555555555555555),
+    ]
+    for shift, mask in steps:
+        v = v.bitwiseOR(F.shiftleft(v, shift)).bitwiseAND(F.lit(mask))
+    return v
+
+
+def with_geohash(df: DataFrame, long: str, lat: str, out: str = "geohash", precision: int = 8) -> DataFrame:
+    """Adds the ``precision``-character geohash of the point (``long``, ``lat``) as ``out``.
+
+    The cell bits are built in steps, each a column of its own: an expression that
+    used its inputs many times over would otherwise be inlined into one tree whose
+    size grows with every step.
+    """
     total_bits = precision * 5
     if total_bits % 2:
         raise ValueError("precision must give an even number of bits")
     per_axis = total_bits // 2
-    x = _axis(long, 180.0, 360.0, per_axis)
-    y = _axis(lat, 90.0, 180.0, per_axis)
-    code = F.lit(0).cast("long")
-    for i in range(per_axis):
-        code = code.bitwiseOR(F.shiftleft(F.shiftright(x, i).bitwiseAND(1), 2 * i + 1))
-        code = code.bitwiseOR(F.shiftleft(F.shiftright(y, i).bitwiseAND(1), 2 * i))
-    chars = []
-    for k in range(precision):
-        index = F.shiftright(code, total_bits - 5 * (k + 1)).bitwiseAND(31)
-        chars.append(F.lit(ALPHABET).substr(index + 1, F.lit(1)))
-    return F.concat(*chars)
+    staged = (
+        df.withColumn("_gh_x", _axis(F.col(long), 180.0, 360.0, per_axis))
+        .withColumn("_gh_y", _axis(F.col(lat), 90.0, 180.0, per_axis))
+        .withColumn(
+            "_gh_code",
+            F.shiftleft(_spread(F.col("_gh_x"), per_axis), 1).bitwiseOR(_spread(F.col("_gh_y"), per_axis)),
+        )
+    )
+    chars = [
+        F.lit(ALPHABET).substr(F.shiftright("_gh_code", total_bits - 5 * (k + 1)).bitwiseAND(31) + 1, F.lit(1))
+        for k in range(precision)
+    ]
+    return staged.withColumn(out, F.concat(*chars)).drop("_gh_x", "_gh_y", "_gh_code")

@@ -18,7 +18,7 @@ INT_PATTERN = r"\A[+-]?[0-9]+\z"
 DOUBLE_PATTERN = r"\A[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[dDfF]?)\z"
 
 # Characters up to and including the space are trimmed around a double field.
-_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+_EDGE_CONTROL = "".join(chr(i) for i in range(0x21))
 
 
 def parse_int(c: Column | str) -> Column:
@@ -27,20 +27,18 @@ def parse_int(c: Column | str) -> Column:
     return F.when(c.rlike(INT_PATTERN), c.try_cast("int"))
 
 
-def _trimmed(c: Column) -> Column:
-    return F.regexp_replace(c, _EDGE_CONTROL, "")
-
-
 def parse_double(c: Column | str) -> Column:
-    """The field as a double, or null when it is not a valid number."""
-    t = _trimmed(col_or_name(c))
-    number = F.regexp_replace(t, r"[dDfF]\z", "")
-    negative = t.startswith("-")
+    """The field as a double, or null when it is not a valid number.
+
+    One regular expression validates the trimmed text; everything else is plain
+    string functions, since filters may evaluate this expression several times.
+    """
+    t = F.trim(col_or_name(c), F.lit(_EDGE_CONTROL))
     return (
         F.when(~t.rlike(DOUBLE_PATTERN), F.lit(None).cast("double"))
         .when(t.endswith("NaN"), F.lit(float("nan")))
-        .when(t.endswith("Infinity"), F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-        .otherwise(number.try_cast("double"))
+        .when(t.endswith("Infinity"), F.when(t.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
+        .otherwise(F.rtrim(t, F.lit("dDfF")).try_cast("double"))
     )
 
 

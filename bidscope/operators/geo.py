@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.functions.geohash import geohash
+from bidscope.functions.geohash import with_geohash
 from bidscope.functions.geojson import reply_area_names
 from bidscope.functions.numbers import double_or_zero
 from bidscope.operators.joins import bounded_broadcast
@@ -29,15 +29,13 @@ def in_bounds(rows: DataFrame) -> DataFrame:
     ``lat_value``; bad coordinates parse as 0 and NaN never passes."""
     parsed = rows.withColumn("long_value", double_or_zero("long")).withColumn("lat_value", double_or_zero("lat"))
     lo, la = F.col("long_value"), F.col("lat_value")
-    inside = (
-        ~F.isnan(lo) & ~F.isnan(la)
-        & lo.between(LONG_MIN, LONG_MAX) & la.between(LAT_MIN, LAT_MAX)
-    )
+    # Spark orders NaN above every number, so NaN fails the upper bound.
+    inside = lo.between(LONG_MIN, LONG_MAX) & la.between(LAT_MIN, LAT_MAX)
     return parsed.where(inside)
 
 
 def with_cell(points: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:
-    return points.withColumn("geohash", geohash(F.col("long_value"), F.col("lat_value"), precision))
+    return with_geohash(points, "long_value", "lat_value", "geohash", precision)
 
 
 def cell_counts(cells: DataFrame) -> DataFrame:

@@ -50,9 +50,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
     smallest = both.groupBy("u").agg(F.min("v").alias("m")).select(
         "u", F.least("u", "m").alias("m")
     )
+    # Filtering after the join lets both sides reuse one shuffle of ``both`` by ``u``.
     return (
-        both.where(F.col("v") > F.col("u"))
-        .join(smallest, "u")
+        both.join(smallest, "u")
+        .where(F.col("v") > F.col("u"))
         .select(F.col("v").alias("a"), F.col("m").alias("b"))
         .distinct()
     )
