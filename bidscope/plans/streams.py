@@ -28,7 +28,7 @@ REPORT_SCHEMA = (
 )
 
 
-def table_stream(spark: SparkSession, tables: str, name: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+def _table_stream(spark: SparkSession, tables: str, name: str, schema: str, files_per_batch: int = 1) -> DataFrame:
     """A stream over one Parquet table of the folder, one file per micro-batch."""
     return (
         spark.readStream.schema(schema)
@@ -41,7 +41,7 @@ def table_stream(spark: SparkSession, tables: str, name: str, schema: str, files
 def batch_word_counts(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Per-batch word counts of the ``text_feed`` stream."""
     work = work or run_dir(spark, "batch_word_counts")
-    lines = table_stream(spark, tables, "text_feed", TEXT_FEED_SCHEMA)
+    lines = _table_stream(spark, tables, "text_feed", TEXT_FEED_SCHEMA)
     query = start_batch_word_counts(lines, f"{work}/checkpoint", f"{work}/out", available_now=True)
     query.awaitTermination()
     return read_batch_counts(spark, f"{work}/out")
@@ -50,7 +50,7 @@ def batch_word_counts(spark: SparkSession, tables: str, work: str | None = None)
 def running_word_counts(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Running word totals of the ``text_feed`` stream, kept in checkpointed state."""
     work = work or run_dir(spark, "running_word_counts")
-    lines = table_stream(spark, tables, "text_feed", TEXT_FEED_SCHEMA)
+    lines = _table_stream(spark, tables, "text_feed", TEXT_FEED_SCHEMA)
     query = start_running_word_counts(lines, f"{work}/checkpoint", f"{work}/out", available_now=True)
     query.awaitTermination()
     return read_latest_table(spark, f"{work}/out", "word string, count bigint")
@@ -59,7 +59,7 @@ def running_word_counts(spark: SparkSession, tables: str, work: str | None = Non
 def streaming_location_report(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """The location report kept current over the ``bid_log_lines`` stream."""
     work = work or run_dir(spark, "streaming_location_report")
-    lines = table_stream(spark, tables, "bid_log_lines", LINES_SCHEMA)
+    lines = _table_stream(spark, tables, "bid_log_lines", LINES_SCHEMA)
     query = start_location_report(lines, f"{work}/checkpoint", f"{work}/out", available_now=True)
     query.awaitTermination()
     return read_latest_table(spark, f"{work}/out", REPORT_SCHEMA)
