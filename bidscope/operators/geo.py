@@ -34,6 +34,17 @@ def in_bounds(rows: DataFrame) -> DataFrame:
     return parsed.where(inside)
 
 
+def with_cell_if_in_bounds(rows: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:
+    """Adds ``cell``: the geohash of the row's point when it lies in the service area, else null.
+
+    Unlike ``in_bounds`` this keeps every row, so tagging can read the log once.
+    """
+    parsed = rows.withColumn("long_value", double_or_zero("long")).withColumn("lat_value", double_or_zero("lat"))
+    inside = F.col("long_value").between(LONG_MIN, LONG_MAX) & F.col("lat_value").between(LAT_MIN, LAT_MAX)
+    hashed = with_geohash(parsed, "long_value", "lat_value", "_cell", precision)
+    return hashed.withColumn("cell", F.when(inside, F.col("_cell"))).drop("_cell", "long_value", "lat_value")
+
+
 def with_cell(points: DataFrame, precision: int = CELL_PRECISION) -> DataFrame:
     return with_geohash(points, "long_value", "lat_value", "geohash", precision)
 

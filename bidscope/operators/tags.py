@@ -146,3 +146,76 @@ def tag_app_with_fallback(
 def total_per_key(tags: DataFrame, key: str = "user_id") -> DataFrame:
     """Sum of weights per (key, tag)."""
     return tags.groupBy(key, "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
+
+
+_CANDIDATE = "struct<tag:string,weight:bigint,token:string,cell:string>"
+
+
+def _as_candidates(tagger_tags: Column) -> Column:
+    return F.transform(
+        tagger_tags,
+        lambda t: F.struct(
+            t["tag"].alias("tag"), t["weight"].alias("weight"),
+            F.lit(None).cast("string").alias("token"), F.lit(None).cast("string").alias("cell"),
+        ),
+    )
+
+
+def tag_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    words: DataFrame,
+    words_bound: int | None = None,
+    cells: DataFrame | None = None,
+    cells_bound: int | None = None,
+    taggers: Sequence[Column] | None = None,
+    mode: str = "keep",
+) -> DataFrame:
+    """Every tag of every row in one pass: the plain taggers, the keyword tags and, when
+    ``cells`` (``geohash``, ``areas``) is given, the business areas of the row's ``cell``.
+
+    Each row expands into candidate tags; keyword candidates are checked against the
+    word list and area candidates looked up in the cell table through two left joins,
+    both broadcast when their bounds allow. The log is read once, and without
+    broadcasts the only shuffle is the one each join needs.
+    """
+    if mode not in ("keep", "drop"):
+        raise ValueError(f"mode must be 'keep' or 'drop', not {mode!r}")
+    taggers = list(taggers) if taggers is not None else standard_taggers()
+    plain = _as_candidates(F.concat(*[F.coalesce(t, F.array().cast(TAG_ARRAY)) for t in taggers]))
+    tokens = F.filter(
+        F.split(F.coalesce(F.col("keywords"), F.lit("")), r"\|", -1),
+        lambda w: F.length(w).between(KEYWORD_MIN, KEYWORD_MAX),
+    )
+    keyword = F.transform(
+        tokens,
+        lambda w: F.struct(
+            F.concat(F.lit("K"), w).alias("tag"), F.lit(1).cast("bigint").alias("weight"),
+            w.alias("token"), F.lit(None).cast("string").alias("cell"),
+        ),
+    )
+    parts = [plain, keyword]
+    if cells is not None:
+        area = F.when(
+            F.col("cell").isNotNull(),
+            F.array(F.struct(
+                F.lit(None).cast("string").alias("tag"), F.lit(1).cast("bigint").alias("weight"),
+                F.lit(None).cast("string").alias("token"), F.col("cell").alias("cell"),
+            )),
+        ).otherwise(F.array().cast(f"array<{_CANDIDATE}>"))
+        parts.append(area)
+    candidates = rows.select(*keys, F.inline(F.concat(*parts)))
+
+    listed = words.select(F.col("word").alias("token"), F.lit(True).alias("_listed"))
+    checked = candidates.join(bounded_broadcast(listed, words_bound), "token", "left")
+    passes = F.col("_listed").isNotNull() if mode == "keep" else F.col("_listed").isNull()
+    checked = checked.where(F.col("token").isNull() | passes)
+    if cells is None:
+        return checked.select(*keys, "tag", "weight")
+
+    areas = cells.select(F.col("geohash").alias("cell"), F.col("areas").alias("_areas"))
+    located = checked.join(bounded_broadcast(areas, cells_bound), "cell", "left")
+    names = F.when(F.col("cell").isNull(), F.array("tag")).otherwise(
+        F.filter(F.split("_areas", ",", -1), lambda n: n != "")
+    )
+    return located.select(*keys, F.explode(names).alias("tag"), "weight")

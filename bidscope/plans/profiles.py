@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from bidscope.operators import profiles as PR
 from bidscope.operators import tags as TG
 from bidscope.operators.ids import with_all_ids, with_primary_id
-from bidscope.plans.geo import area_tags
+from bidscope.operators.geo import with_cell_if_in_bounds
+from bidscope.plans.geo import refresh_area_cache
 from bidscope.plans import reference_sql as Q
 from bidscope.plans.lookups import keyword_list
 from bidscope.plans.reports import catalog
@@ -40,11 +41,8 @@ def all_ids(spark: SparkSession, tables: str) -> DataFrame:
 def row_tags(spark: SparkSession, tables: str) -> DataFrame:
     """All tags of each identified row except business areas: slot, app, channel, device,
     network, carrier, place and listed keywords."""
-    log = identified_log(spark, tables)
     words, bound = keyword_list(spark, tables)
-    plain = TG.apply_taggers(log, TG.standard_taggers(), TAG_KEYS)
-    keywords = TG.tag_keywords(log, words, TAG_KEYS, bound, mode="keep")
-    return plain.unionByName(keywords)
+    return TG.tag_rows(identified_log(spark, tables), TAG_KEYS, words, bound)
 
 
 def _keyword_profile(spark: SparkSession, tables: str, mode: str) -> DataFrame:
@@ -80,8 +78,16 @@ def custom_taggers(spark: SparkSession, tables: str, taggers=None) -> DataFrame:
 
 
 def all_tag_rows(spark: SparkSession, tables: str, cache_root: str | None = None) -> DataFrame:
-    """Row tags and business-area tags of every identified row."""
-    return row_tags(spark, tables).unionByName(area_tags(spark, tables, cache_root))
+    """Row tags and business-area tags of every identified row.
+
+    The area cache is refreshed first (one pass over the coordinates); the tags then
+    come from a single pass over the identified rows.
+    """
+    log = read_log_table(spark, tables)
+    cache, cache_bound = refresh_area_cache(spark, tables, cache_root or run_dir(spark, "area_cache"), log)
+    words, words_bound = keyword_list(spark, tables)
+    located = with_cell_if_in_bounds(with_primary_id(log))
+    return TG.tag_rows(located, TAG_KEYS, words, words_bound, cache, cache_bound)
 
 
 def user_profiles(spark: SparkSession, tables: str, cache_root: str | None = None) -> DataFrame:
