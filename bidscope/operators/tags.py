@@ -92,10 +92,7 @@ def tag_city() -> Column:
 
 def standard_taggers() -> list[Column]:
     """The taggers that need no lookup, in their customary order."""
-    return [
-        tag_slot_type(), tag_slot_name(), tag_app(), tag_channel(), tag_os(), tag_network(),
-        tag_carrier(), tag_province(), tag_city(),
-    ]
+    return [single(v) for v in standard_tag_values()]
 
 
 def apply_taggers(rows: DataFrame, taggers: Sequence[Column], keys: Sequence[str]) -> DataFrame:
@@ -148,17 +145,24 @@ def total_per_key(tags: DataFrame, key: str = "user_id") -> DataFrame:
     return tags.groupBy(key, "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
 
 
-_CANDIDATE = "struct<tag:string,weight:bigint,token:string,cell:string>"
+def standard_tag_values() -> list[Column]:
+    """The tag text of each plain tagger, null when the tagger gives no tag."""
+    t = F.col("adspacetype")
+    return [
+        F.when(t > 0, F.format_string("LC%02d", t)),
+        _prefixed_unless_blank("LN", "adspacetypename"),
+        _prefixed_unless_blank("APP", "appname"),
+        F.concat(F.lit("CN"), F.col("adplatformproviderid").cast("string")),
+        _coded("client", [1, 2, 3], CLIENT_CODES),
+        _coded("networkmannername", NETWORK_NAMES, NETWORK_CODES),
+        _coded("ispname", CARRIER_NAMES, CARRIER_CODES),
+        _prefixed_unless_blank("ZP", "provincename"),
+        _prefixed_unless_blank("ZC", "cityname"),
+    ]
 
 
-def _as_candidates(tagger_tags: Column) -> Column:
-    return F.transform(
-        tagger_tags,
-        lambda t: F.struct(
-            t["tag"].alias("tag"), t["weight"].alias("weight"),
-            F.lit(None).cast("string").alias("token"), F.lit(None).cast("string").alias("cell"),
-        ),
-    )
+def _candidate(tag: Column, line: Column, cell: Column) -> Column:
+    return F.struct(tag.alias("tag"), line.alias("_line"), cell.alias("cell"))
 
 
 def tag_rows(
@@ -168,54 +172,46 @@ def tag_rows(
     words_bound: int | None = None,
     cells: DataFrame | None = None,
     cells_bound: int | None = None,
-    taggers: Sequence[Column] | None = None,
     mode: str = "keep",
 ) -> DataFrame:
-    """Every tag of every row in one pass: the plain taggers, the keyword tags and, when
-    ``cells`` (``geohash``, ``areas``) is given, the business areas of the row's ``cell``.
-
-    Each row expands into candidate tags; keyword candidates are checked against the
-    word list and area candidates looked up in the cell table through two left joins,
-    both broadcast when their bounds allow. The log is read once, and without
-    broadcasts the only shuffle is the one each join needs.
+    """Every tag of every row in one pass, weight 1: the plain tags, the keyword tags
+    and, when ``cells`` (``geohash``, ``areas``) is given, the business areas of the
+    row's ``cell`` column.
+
+    Each row expands into candidates (one per plain tag, one for its keyword line, one
+    for its cell); the keyword line expands into tokens, which are checked against the
+    word list, and the cell is looked up in the area table, through two left joins
+    that are broadcast when their bounds allow. The log is read once, and every
+    expression is a built-in one that whole-stage code generation compiles.
     """
     if mode not in ("keep", "drop"):
         raise ValueError(f"mode must be 'keep' or 'drop', not {mode!r}")
-    taggers = list(taggers) if taggers is not None else standard_taggers()
-    plain = _as_candidates(F.concat(*[F.coalesce(t, F.array().cast(TAG_ARRAY)) for t in taggers]))
-    tokens = F.filter(
-        F.split(F.coalesce(F.col("keywords"), F.lit("")), r"\|", -1),
-        lambda w: F.length(w).between(KEYWORD_MIN, KEYWORD_MAX),
+    none = F.lit(None).cast("string")
+    parts = [_candidate(v, none, none) for v in standard_tag_values()]
+    parts.append(_candidate(none, F.coalesce(F.col("keywords"), F.lit("")), none))
+    if cells is not None:
+        parts.append(_candidate(none, none, F.col("cell")))
+    candidates = rows.select(*keys, F.inline(F.array(*parts))).where(
+        F.col("tag").isNotNull() | F.col("_line").isNotNull() | F.col("cell").isNotNull()
     )
-    keyword = F.transform(
-        tokens,
-        lambda w: F.struct(
-            F.concat(F.lit("K"), w).alias("tag"), F.lit(1).cast("bigint").alias("weight"),
-            w.alias("token"), F.lit(None).cast("string").alias("cell"),
-        ),
+    token = F.explode(
+        F.when(F.col("_line").isNotNull(), F.split("_line", r"\|", -1)).otherwise(F.array(none))
+    ).alias("token")
+    expanded = candidates.select(*keys, "tag", "cell", token).where(
+        F.col("token").isNull() | F.length("token").between(KEYWORD_MIN, KEYWORD_MAX)
     )
-    parts = [plain, keyword]
-    if cells is not None:
-        area = F.when(
-            F.col("cell").isNotNull(),
-            F.array(F.struct(
-                F.lit(None).cast("string").alias("tag"), F.lit(1).cast("bigint").alias("weight"),
-                F.lit(None).cast("string").alias("token"), F.col("cell").alias("cell"),
-            )),
-        ).otherwise(F.array().cast(f"array<{_CANDIDATE}>"))
-        parts.append(area)
-    candidates = rows.select(*keys, F.inline(F.concat(*parts)))
 
     listed = words.select(F.col("word").alias("token"), F.lit(True).alias("_listed"))
-    checked = candidates.join(bounded_broadcast(listed, words_bound), "token", "left")
+    checked = expanded.join(bounded_broadcast(listed, words_bound), "token", "left")
     passes = F.col("_listed").isNotNull() if mode == "keep" else F.col("_listed").isNull()
-    checked = checked.where(F.col("token").isNull() | passes)
+    checked = checked.where(F.col("token").isNull() | passes).withColumn(
+        "tag", F.coalesce(F.col("tag"), F.concat(F.lit("K"), F.col("token")))
+    )
+    weight = F.lit(1).cast("bigint").alias("weight")
     if cells is None:
-        return checked.select(*keys, "tag", "weight")
+        return checked.select(*keys, "tag", weight)
 
     areas = cells.select(F.col("geohash").alias("cell"), F.col("areas").alias("_areas"))
     located = checked.join(bounded_broadcast(areas, cells_bound), "cell", "left")
-    names = F.when(F.col("cell").isNull(), F.array("tag")).otherwise(
-        F.filter(F.split("_areas", ",", -1), lambda n: n != "")
-    )
-    return located.select(*keys, F.explode(names).alias("tag"), "weight")
+    names = F.when(F.col("cell").isNull(), F.array("tag")).otherwise(F.split("_areas", ",", -1))
+    return located.select(*keys, F.explode(names).alias("tag"), weight).where(F.col("tag") != "")
