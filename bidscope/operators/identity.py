@@ -73,11 +73,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every vertex points at most once, and only at a vertex that points nowhere."""
+    """True when every vertex points at most once, and only at a vertex that points nowhere.
+
+    Both conditions are tested in one job that stops at the first violation.
+    """
     inner = edges.select(F.col("a").alias("b")).distinct()
-    if edges.join(inner, "b", "left_semi").limit(1).count() > 0:
-        return False
-    return edges.groupBy("a").count().where(F.col("count") > 1).limit(1).count() == 0
+    points_further = edges.join(inner, "b", "left_semi").select(F.lit(1).alias("bad"))
+    points_twice = edges.groupBy("a").count().where(F.col("count") > 1).select(F.lit(1).alias("bad"))
+    return points_further.unionAll(points_twice).limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
