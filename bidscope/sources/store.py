@@ -116,18 +116,12 @@ class DayPartitionedStore:
     def create_from(self, rows: DataFrame) -> None:
         """Create the store from ``(user_id, day, tags)`` rows; one folder per day.
 
-        Rows are shuffled by day so each day's rows are written by one task per
-        output partition of adaptive execution.
+        Every task writes its own rows into the day folders, with no shuffle: a single
+        day may hold most of the rows, so it must not be funnelled into one writer.
         """
         if self.exists():
             raise FileExistsError(self.root)
-        (
-            rows.select("user_id", "tags", "day")
-            .repartition("day")
-            .write.mode("errorifexists")
-            .partitionBy("day")
-            .parquet(self.root)
-        )
+        rows.select("user_id", "tags", "day").write.mode("errorifexists").partitionBy("day").parquet(self.root)
 
     def upsert_day(self, day: str, profiles: DataFrame) -> None:
         """Write ``(user_id, tags)`` rows for ``day``, replacing only those users' rows."""
