@@ -16,7 +16,7 @@ from bidscope.plans import reference_sql as Q
 from bidscope.session import run_dir
 from bidscope.sources.log import read_log_table, register_log
 from bidscope.sources.lookups import app_dictionary
-from bidscope.sources.sinks import write_partitioned_json, write_text_lines
+from bidscope.sources.sinks import read_jdbc, write_jdbc, write_partitioned_json, write_text_lines
 from bidscope.sources.tables import read_table
 
 
@@ -224,6 +224,16 @@ REGION_COUNTS_JSON_SQL = (
 )
 
 
+def location_report_to_database(
+    spark: SparkSession, tables: str, url: str, table: str, properties: dict[str, str] | None = None
+) -> DataFrame:
+    """Store the location report in a relational table, one typed column per metric, and
+    return the table read back. ``url``, ``table`` and ``properties`` (user, password,
+    driver) come from the caller; an existing table is replaced."""
+    write_jdbc(location_report(spark, tables), url, table, properties)
+    return read_jdbc(spark, url, table, properties)
+
+
 def network_report_lines(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The network report written as comma-separated text lines; returns the lines read back."""
     out = out or run_dir(spark, "network_report_lines")

@@ -273,3 +273,44 @@ def test_report_lines_use_java_numbers(spark):
         assert fields[-1] in expected.values() and fields[-1] == fields[-2]
     got = sorted(r.line.split(",")[-1] for r in report_lines(report, "networkmannername").collect())
     assert got == sorted(expected.values())
+
+
+def test_dictionary_publish_upserts_and_is_idempotent(spark, scratch):
+    from bidscope.sources.lookups import publish_dictionary
+    from bidscope.sources.store import VersionedTable
+
+    store = VersionedTable(spark, f"{scratch}/lookup")
+    assert store.read() is None
+    first = spark.createDataFrame([("a", "A1"), ("b", "B1")], "appid string, appname string")
+    store.publish(publish_dictionary(first, store.read()))
+    second = spark.createDataFrame([("b", "B2"), ("c", "C2")], "appid string, appname string")
+    store.publish(publish_dictionary(second, store.read()))
+    once = sorted(tuple(r) for r in store.read().collect())
+    assert once == [("a", "A1"), ("b", "B2"), ("c", "C2")]
+    store.publish(publish_dictionary(second, store.read()))
+    assert sorted(tuple(r) for r in store.read().collect()) == once
+    assert len(store.versions()) == 3
+
+
+def test_area_refresh_reads_its_previous_version(spark, sf001, scratch):
+    from bidscope.plans.geo import refresh_area_cache
+
+    root = f"{scratch}/cache"
+    first, n1 = refresh_area_cache(spark, sf001, root)
+    second, n2 = refresh_area_cache(spark, sf001, root)
+    assert n1 == n2
+    assert sorted(tuple(r) for r in first.collect()) == sorted(tuple(r) for r in second.collect())
+
+
+def test_region_counts_json_round_trip(spark, scratch):
+    from bidscope.operators.reports import region_counts
+    from bidscope.sources.sinks import write_partitioned_json
+
+    log = log_rows(spark, [
+        {"provincename": "P", "cityname": "C"},
+        {"provincename": "P", "cityname": "C"},
+        {"provincename": "", "cityname": "C "},
+        {"provincename": "P", "cityname": ""},
+    ])
+    back = write_partitioned_json(region_counts(log), f"{scratch}/json", ["provincename", "cityname"])
+    assert sorted(tuple(r) for r in back.collect()) == [("", "C ", 1), ("P", "", 1), ("P", "C", 2)]
