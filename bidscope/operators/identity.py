@@ -8,8 +8,9 @@ it needs O(log² n) rounds where label propagation needs as many rounds as the
 graph's diameter, and every step is a ``groupBy(...).min`` or an equi-join, so a
 hub vertex such as a placeholder MAC shared by millions of rows is split by
 partial aggregation and adaptive skew handling rather than landing in one task.
-Each round is checkpointed to the shared checkpoint folder, which cuts the lineage
-and lets a lost executor recompute only the current round.
+Both steps of every round are checkpointed to the shared checkpoint folder: each
+step reads its input more than once, and the checkpoint cuts the lineage so a lost
+executor recomputes only the current step.
 """
 
 from __future__ import annotations
@@ -94,7 +95,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
     ensure_checkpoint_dir(spark)
     current = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        # Each step reads its input several times, so both are materialized.
+        current = _small_star(_large_star(current).checkpoint()).checkpoint()
         if _is_star_forest(current):
             break
     else:

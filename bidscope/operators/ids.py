@@ -23,8 +23,16 @@ def primary_id() -> Column:
 
 
 def all_ids() -> Column:
-    """Every non-blank device ID in priority order; the first element is the primary ID."""
-    return F.filter(F.array(*[_prefixed(c, p) for c, p in ID_COLUMNS]), lambda x: x.isNotNull())
+    """Every non-blank device ID in priority order; the first element is the primary ID.
+
+    Built as a concatenation of one-element arrays rather than by filtering out nulls,
+    so the whole expression is compiled by whole-stage code generation.
+    """
+    empty = F.array().cast("array<string>")
+    return F.concat(*[
+        F.when(not_blank(c), F.array(F.concat(F.lit(f"{p}: "), F.col(c)))).otherwise(empty)
+        for c, p in ID_COLUMNS
+    ])
 
 
 def any_id_filled() -> Column:
