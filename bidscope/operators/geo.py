@@ -59,7 +59,7 @@ def cell_counts(cells: DataFrame) -> DataFrame:
 
 def split_areas(areas_text) -> F.Column:
     """Area names of a cache entry: split on commas, empty names dropped, nothing trimmed."""
-    return F.filter(F.split(areas_text, ",", -1), lambda n: n != "")
+    return F.array_remove(F.split(areas_text, ",", -1), "")
 
 
 def cell_areas(cells: DataFrame, cache: DataFrame, cache_bound: int | None = None) -> DataFrame:

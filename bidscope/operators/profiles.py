@@ -17,9 +17,9 @@ def pack_profiles(profiles: DataFrame, key: str = "user_id") -> DataFrame:
     ``profiles`` must be aggregated already (one row per user and tag), so each
     user's list is bounded by the number of distinct tags, not by the user's rows.
     """
-    pairs = F.sort_array(F.collect_list(F.struct("tag", F.col("weight").cast("string").alias("w"))))
-    text = F.array_join(F.transform(pairs, lambda p: F.concat(p["tag"], F.lit(","), p["w"])), ",")
-    return profiles.groupBy(key).agg(text.alias("tags"))
+    pair = F.concat(F.col("tag"), F.lit(","), F.col("weight").cast("string"))
+    pairs = F.sort_array(F.collect_list(F.struct(F.col("tag"), pair.alias("text"))))
+    return profiles.groupBy(key).agg(F.array_join(pairs.getField("text"), ",").alias("tags"))
 
 
 def profile_map(profiles: DataFrame, key: str = "user_id") -> DataFrame:
@@ -29,23 +29,25 @@ def profile_map(profiles: DataFrame, key: str = "user_id") -> DataFrame:
     )
 
 
+# One stored pair: a tag and its weight, each up to the next comma.
+_PAIR = r"(?:^|,)([^,]*),([^,]*)"
+
+
 def unpack_profiles(stored: DataFrame) -> DataFrame:
     """Stored ``(user_id, day, tags)`` rows as ``(user_id, day, tag, weight)`` pairs.
 
-    The text is split on commas into tag, weight, tag, weight, …; ``''`` holds no
-    pairs and a pair whose weight is not an integer is skipped.
+    The text is read as tag, weight, tag, weight, … separated by commas; ``''`` holds
+    no pairs, a trailing tag without a weight is ignored and a pair whose weight is
+    not an integer is skipped.
     """
-    parts = F.split(F.col("tags"), ",", -1)
-    pairs = F.when(
-        F.size(parts) >= 2,
-        F.transform(
-            F.sequence(F.lit(0), F.floor(F.size(parts) / 2).cast("int") - 1),
-            lambda i: F.struct(F.get(parts, i * 2).alias("tag"), F.get(parts, i * 2 + 1).alias("w")),
-        ),
-    ).otherwise(F.array().cast("array<struct<tag:string,w:string>>"))
-    exploded = stored.select("user_id", "day", F.inline(pairs))
-    weight = F.when(F.col("w").rlike(r"\A[+-]?[0-9]+\z"), F.col("w").try_cast("bigint"))
-    return exploded.select("user_id", "day", "tag", weight.alias("weight")).where(F.col("weight").isNotNull())
+    tags = F.regexp_extract_all(F.col("tags"), F.lit(_PAIR), 1)
+    weights = F.regexp_extract_all(F.col("tags"), F.lit(_PAIR), 2)
+    pairs = stored.select("user_id", "day", F.inline(F.arrays_zip(tags, weights)))
+    tag, w = pairs.columns[2], pairs.columns[3]
+    weight = F.when(F.col(w).rlike(r"\A[+-]?[0-9]+\z"), F.col(w).try_cast("bigint"))
+    return pairs.select("user_id", "day", F.col(tag).alias("tag"), weight.alias("weight")).where(
+        F.col("weight").isNotNull()
+    )
 
 
 def history_rollup(stored: DataFrame) -> DataFrame:
