@@ -161,6 +161,11 @@ def report_lines(report: DataFrame, key: str) -> DataFrame:
     return report.select(F.concat_ws(",", *parts).alias("line"))
 
 
+def preview(df: DataFrame, order_by: str | list[str], n: int = 20) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (a top-n: each task keeps its best n)."""
+    return df.orderBy(order_by).limit(n)
+
+
 __all__ = [
     "location_report",
     "carrier_report",
@@ -177,4 +182,5 @@ __all__ = [
     "funnel_rule_comparison",
     "report_lines",
     "report_columns",
+    "preview",
 ]

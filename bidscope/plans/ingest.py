@@ -7,16 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from bidscope.layout import LOG_COLUMNS, NUMERIC_COLUMNS
 from bidscope.operators.ingest import coercion_counts, parse_log, rejected_lines
 from bidscope.session import run_dir
+from bidscope.sources.log import write_log
 from bidscope.sources.tables import read_table
 
 LINES_TABLE = "bid_log_lines"
 
 
-def write_log(log: DataFrame, path: str) -> None:
-    """Store the typed log as Snappy Parquet; an existing path is an error."""
-    log.write.mode("errorifexists").option("compression", "snappy").parquet(path)
-
-
 def ingest_log_lines(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Parse the raw lines into the typed 85-column log, store it, and return it read back."""
     out = out or run_dir(spark, "ingest_log_lines")

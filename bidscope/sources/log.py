@@ -57,3 +57,19 @@ def register_log(log: DataFrame, name: str = "logs") -> DataFrame:
     """Make the log queryable from SQL under ``name``."""
     log.createOrReplaceTempView(name)
     return log
+
+
+def read_raw_log(spark: SparkSession, path: str) -> DataFrame:
+    """Raw comma-separated log text as ``(line_no, value)`` rows, one per line.
+
+    The text reader is used rather than the CSV reader, which would honour quotes and
+    pad short lines.
+    """
+    from bidscope.sources.lookups import read_lines
+
+    return read_lines(spark, path)
+
+
+def write_log(log: DataFrame, path: str) -> None:
+    """Store the typed log as Snappy Parquet; an existing path is an error."""
+    log.write.mode("errorifexists").option("compression", "snappy").parquet(path)

@@ -61,6 +61,11 @@ def word_set(lines: DataFrame) -> DataFrame:
     return lines.select(F.col("value").alias("word")).distinct()
 
 
+def read_word_list(spark: SparkSession, path: str) -> DataFrame:
+    """The word list file as a set of whole, untrimmed lines."""
+    return word_set(read_lines(spark, path))
+
+
 def publish_dictionary(new: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     """The lookup after an upsert: new names win and previous keys absent from ``new`` stay."""
     if previous is None:

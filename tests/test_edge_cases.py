@@ -314,3 +314,30 @@ def test_region_counts_json_round_trip(spark, scratch):
     ])
     back = write_partitioned_json(region_counts(log), f"{scratch}/json", ["provincename", "cityname"])
     assert sorted(tuple(r) for r in back.collect()) == [("", "C ", 1), ("P", "", 1), ("P", "C", 2)]
+
+
+def test_text_files_in_file_order(spark, sf0001, scratch):
+    from bidscope.operators.ingest import parse_log as parse
+    from bidscope.sources.log import read_raw_log
+    from bidscope.sources.lookups import read_lines, read_word_list
+
+    lines = spark.read.parquet(f"{sf0001}/bid_log_lines.parquet")
+    lines.orderBy("line_no").select("value").coalesce(1).write.text(f"{scratch}/raw")
+    raw = read_raw_log(spark, f"{scratch}/raw")
+    assert raw.count() == lines.count()
+    assert parse(raw).count() == parse(lines).count()
+    ordered = [r.value for r in raw.orderBy("line_no").collect()]
+    assert ordered == [r.value for r in lines.orderBy("line_no").collect()]
+
+    with open(f"{scratch}/words.txt", "w", encoding="utf-8") as f:
+        f.write("abc\nabc \nABC\nabc\n\n")
+    words = sorted(r.word for r in read_word_list(spark, f"{scratch}/words.txt").collect())
+    assert words == ["", "ABC", "abc", "abc "]
+    assert read_lines(spark, f"{scratch}/words.txt").count() == 5
+
+
+def test_preview_is_ordered_top_n(spark):
+    from bidscope.operators.reports import preview
+
+    df = spark.createDataFrame([(str(i),) for i in range(100)], "user_id string")
+    assert [r.user_id for r in preview(df, "user_id", 3).collect()] == ["0", "1", "10"]
