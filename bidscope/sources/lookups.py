@@ -21,7 +21,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     ``line_no`` is a sortable position in file order: the file path, the start of
     the split and the row position within it, all taken at the scan. Numbering the
     lines consecutively would need one task to see the whole file; the jobs only
-    ever compare positions, so they do not need it.
+    ever compare positions, so they do not need it. Lines end at ``\n``, ``\r`` or
+    ``\r\n``, as with Hadoop's line reader.
     """
     return spark.read.text(path).select(
         F.struct(

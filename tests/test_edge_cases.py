@@ -327,7 +327,9 @@ def test_text_files_in_file_order(spark, sf0001, scratch):
     assert raw.count() == lines.count()
     assert parse(raw).count() == parse(lines).count()
     ordered = [r.value for r in raw.orderBy("line_no").collect()]
-    assert ordered == [r.value for r in lines.orderBy("line_no").collect()]
+    # A carriage return before the newline is read as part of the line break.
+    expected = [r.value.removesuffix("\r") for r in lines.orderBy("line_no").collect()]
+    assert ordered == expected
 
     with open(f"{scratch}/words.txt", "w", encoding="utf-8") as f:
         f.write("abc\nabc \nABC\nabc\n\n")
