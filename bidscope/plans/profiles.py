@@ -13,7 +13,7 @@ from bidscope.plans.geo import refresh_area_cache
 from bidscope.plans import reference_sql as Q
 from bidscope.plans.lookups import keyword_list
 from bidscope.plans.reports import catalog
-from bidscope.session import run_dir
+from bidscope.session import ensure_checkpoint_dir, run_dir
 from bidscope.sources.log import read_log_table
 from bidscope.sources.store import DayPartitionedStore, upsert_store_rows
 from bidscope.sources.tables import read_table
@@ -142,6 +142,7 @@ def daily_profiles(
     """The daily profile job: tag the log per user, store the profiles under ``day`` and
     return them. ``day`` is a label; it does not filter the log."""
     store = open_profile_store(spark, tables, store_root or run_dir(spark, "profile_store"))
+    ensure_checkpoint_dir(spark)
     packed = packed_profiles(spark, tables, cache_root).checkpoint()
     store.upsert_day(day, packed)
     written = store.read_day(day).join(packed.select("user_id"), "user_id", "left_semi")
