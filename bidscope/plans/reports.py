@@ -85,6 +85,23 @@ def channel_report(spark: SparkSession, tables: str) -> DataFrame:
 CHANNEL_REPORT_SQL = Q.funnel_sql([("adplatformproviderid", "adplatformproviderid")], "core")
 
 
+def channel_report_by_network(spark: SparkSession, tables: str) -> DataFrame:
+    """The channel report grouped by network type name, as older deployments computed it;
+    it equals the network report."""
+    return R.channel_report(read_log_table(spark, tables), key="networkmannername")
+
+
+CHANNEL_REPORT_BY_NETWORK_SQL = NETWORK_REPORT_SQL
+
+
+def location_report_from_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The location report straight from the raw log lines, parsed and filtered as ingest
+    does, without storing the typed log: a batch check of the streaming report."""
+    from bidscope.operators.ingest import parse_log
+
+    return R.location_report(parse_log(read_table(spark, tables, "bid_log_lines")), "sql")
+
+
 def media_report(spark: SparkSession, tables: str) -> DataFrame:
     """Funnel totals per app, named from the whitespace-split catalog when the log lacks a name."""
     apps, bound = catalog(spark, tables, "whitespace")

@@ -76,3 +76,5 @@ SELECT word, count(*) AS count FROM tokens GROUP BY 1
 STREAMING_LOCATION_REPORT_SQL = Q.funnel_sql(
     [("provincename", "provincename"), ("cityname", "cityname")], "sql", log_table="ingested"
 ).replace("WITH ", f"WITH ingested AS ({INGEST_LOG_LINES_SQL}),\n", 1)
+
+LOCATION_REPORT_FROM_LINES_SQL = STREAMING_LOCATION_REPORT_SQL

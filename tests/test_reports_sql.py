@@ -3,6 +3,7 @@
 import pytest
 
 from bidscope.plans import reports as P
+from bidscope.plans.streams import LOCATION_REPORT_FROM_LINES_SQL
 from tests.compare import assert_same
 
 CASES = [
@@ -13,6 +14,7 @@ CASES = [
     (P.device_report, P.DEVICE_REPORT_SQL),
     (P.os_report, P.OS_REPORT_SQL),
     (P.channel_report, P.CHANNEL_REPORT_SQL),
+    (P.channel_report_by_network, P.CHANNEL_REPORT_BY_NETWORK_SQL),
     (P.media_report, P.MEDIA_REPORT_SQL),
     (P.media_report_by_appname, P.MEDIA_REPORT_BY_APPNAME_SQL),
     (P.funnel_by_keys, P.FUNNEL_BY_KEYS_SQL),
@@ -24,9 +26,29 @@ CASES = [
     (P.report_totals_check, P.REPORT_TOTALS_CHECK_SQL),
     (P.region_counts_json, P.REGION_COUNTS_JSON_SQL),
     (P.sql_log_view, P.SQL_LOG_VIEW_SQL),
+    (P.location_report_from_lines, LOCATION_REPORT_FROM_LINES_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
+
+
+def test_report_totals_agree(spark, sf001):
+    rows = P.report_totals_check(spark, sf001).collect()
+    assert sorted(r.report for r in rows) == sorted(
+        ["location", "carrier", "network", "device", "os", "channel", "media"]
+    )
+    metrics = ["origin", "valid", "ad", "joiner", "suc", "shower", "cli"]
+    first = rows[0]
+    for r in rows:
+        assert [r[m] for m in metrics] == [first[m] for m in metrics]
+        assert abs(r.DSPcon - first.DSPcon) < 1e-6 and abs(r.DSPcos - first.DSPcos) < 1e-6
+        assert r.origin >= r.valid >= r.ad
+
+
+def test_channel_by_network_equals_network_report(spark, sf001):
+    a = sorted(tuple(r) for r in P.channel_report_by_network(spark, sf001).collect())
+    b = sorted(tuple(r) for r in P.network_report(spark, sf001).collect())
+    assert a == b
