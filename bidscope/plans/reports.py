@@ -259,11 +259,22 @@ def network_report_lines(spark: SparkSession, tables: str, out: str | None = Non
 
 
 def sql_log_view(spark: SparkSession, tables: str) -> DataFrame:
-    """Registers the typed log as view ``logs`` and the location report as ``location_report``,
-    then answers an ad-hoc SQL question over them: the location report's rows with the
-    count of raw log rows behind each group."""
+    """Registers the typed log as view ``logs`` and each report under its own name
+    (``location_report``, ``carrier_report``, …), then answers an ad-hoc SQL question
+    over them: the location report's rows with the count of log rows behind each group."""
     log = register_log(read_log_table(spark, tables), "logs")
-    R.location_report(log).createOrReplaceTempView("location_report")
+    apps, bound = catalog(spark, tables, "whitespace")
+    views = {
+        "location_report": R.location_report(log),
+        "carrier_report": R.carrier_report(log),
+        "network_report": R.network_report(log),
+        "device_report": R.device_report(log),
+        "os_report": R.os_report(log),
+        "channel_report": R.channel_report(log),
+        "media_report": R.media_report(log, apps, bound),
+    }
+    for name, report in views.items():
+        report.createOrReplaceTempView(name)
     return spark.sql(
         """
         SELECT r.*, c.log_rows

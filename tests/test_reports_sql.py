@@ -52,3 +52,12 @@ def test_channel_by_network_equals_network_report(spark, sf001):
     a = sorted(tuple(r) for r in P.channel_report_by_network(spark, sf001).collect())
     b = sorted(tuple(r) for r in P.network_report(spark, sf001).collect())
     assert a == b
+
+
+def test_reports_are_queryable_by_name(spark, sf001):
+    P.sql_log_view(spark, sf001)
+    total = spark.sql("SELECT sum(origin) AS o FROM carrier_report").first().o
+    assert total == spark.sql("SELECT sum(origin) AS o FROM os_report").first().o
+    assert spark.sql("SELECT count(*) AS n FROM logs").first().n == spark.read.parquet(
+        f"{sf001}/bid_log.parquet"
+    ).count()
