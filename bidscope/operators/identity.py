@@ -29,6 +29,11 @@ def identity_vertices(rows_with_ids: DataFrame) -> DataFrame:
     return ids.groupBy("id").agg(F.sum(F.when(F.col("pos") == 0, 1).otherwise(0)).cast("bigint").alias("rows"))
 
 
+def edge_vertices(edges: DataFrame) -> DataFrame:
+    """The vertices of star edges: every ID is the target of its own row's star."""
+    return edges.select(F.col("dst").alias("id")).distinct()
+
+
 def identity_edges(rows_with_ids: DataFrame) -> DataFrame:
     """Distinct ``(src, dst)`` pairs from each row's primary ID to each of its IDs, itself included."""
     return rows_with_ids.select(F.get("ids", 0).alias("src"), F.explode("ids").alias("dst")).distinct()
@@ -102,10 +107,12 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     pointers = current.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    # Callers join the result more than once, so it is materialized as well.
     return (
         vertices.select("id").distinct()
         .join(pointers, "id", "left")
         .select("id", F.coalesce("component", "id").alias("component"))
+        .checkpoint()
     )
 
 

@@ -10,7 +10,7 @@ from bidscope.operators.ids import with_all_ids
 from bidscope.operators.profiles import pack_profiles
 from bidscope.plans import reference_sql as Q
 from bidscope.plans.profiles import DEFAULT_DAY, open_profile_store, user_profiles
-from bidscope.session import run_dir
+from bidscope.session import ensure_checkpoint_dir, run_dir
 from bidscope.sources.log import read_log_table
 from bidscope.sources.tables import read_table
 
@@ -30,17 +30,20 @@ def identity_edges(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def device_components(spark: SparkSession, tables: str) -> DataFrame:
-    """Each device ID with its identity: the smallest ID connected to it."""
-    rows = _rows_with_ids(spark, tables)
-    return ID.connected_components(ID.identity_edges(rows), ID.identity_vertices(rows))
+    """Each device ID with its identity: the smallest ID connected to it.
+
+    The edges are materialized once and the vertices taken from them, so the log is
+    read a single time.
+    """
+    ensure_checkpoint_dir(spark)
+    edges = ID.identity_edges(_rows_with_ids(spark, tables)).checkpoint()
+    return ID.connected_components(edges, ID.edge_vertices(edges))
 
 
 def component_sizes(spark: SparkSession, tables: str) -> DataFrame:
     """Per identity: member IDs and log rows."""
-    rows = _rows_with_ids(spark, tables)
-    vertices = ID.identity_vertices(rows)
-    components = ID.connected_components(ID.identity_edges(rows), vertices)
-    return ID.component_sizes(components, vertices)
+    vertices = ID.identity_vertices(_rows_with_ids(spark, tables))
+    return ID.component_sizes(device_components(spark, tables), vertices)
 
 
 def hub_identifiers(spark: SparkSession, tables: str) -> DataFrame:
