@@ -4,7 +4,7 @@ import pytest
 
 from bidscope.plans import reports as P
 from bidscope.plans.streams import LOCATION_REPORT_FROM_LINES_SQL
-from tests.compare import assert_same
+from tests.compare import assert_same, duckdb_rows
 
 CASES = [
     (P.location_report, P.LOCATION_REPORT_SQL),
@@ -61,3 +61,17 @@ def test_reports_are_queryable_by_name(spark, sf001):
     assert spark.sql("SELECT count(*) AS n FROM logs").first().n == spark.read.parquet(
         f"{sf001}/bid_log.parquet"
     ).count()
+
+
+def test_network_report_lines_round_trip(spark, sf001):
+    lines = [r.line for r in P.network_report_lines(spark, sf001).collect()]
+    _, rows = duckdb_rows(P.NETWORK_REPORT_SQL, sf001)
+    expected = {
+        r[0]: [float(r[i]) for i in (1, 2, 3, 7, 8, 4, 5, 11, 10)]  # origin, valid, ad, shower, cli, joiner, suc, DSPcon, DSPcos
+        for r in rows
+    }
+    assert len(lines) == len(expected)
+    for line in lines:
+        key, *numbers = line.rsplit(",", 9)
+        assert all("." in n or "E" in n for n in numbers)
+        assert [float(n) for n in numbers] == pytest.approx(expected[key], rel=1e-12, abs=1e-12)
