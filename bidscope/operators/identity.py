@@ -48,28 +48,44 @@ def _canonical(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+# Vertices with more links than this join their neighbourhood minimum through a
+# broadcast of the hot vertices alone; there are at most (links / HOT_DEGREE) of them.
+HOT_DEGREE = 1_000_000
+
+
+def _join_minimum(rows: DataFrame, key: str, minima: DataFrame, hot_degree: int) -> DataFrame:
+    """``rows`` joined with ``minima`` (``key``, ``m``, ``degree``) on ``key``.
+
+    A hub vertex (a placeholder ID shared by millions of rows) would put all of its
+    rows into one join task. Its few minimum rows are therefore broadcast, and only
+    the other vertices take the shuffled join.
+    """
+    hot = minima.where(F.col("degree") > hot_degree).select(key, "m")
+    cold = minima.where(F.col("degree") <= hot_degree).select(key, "m")
+    return rows.join(F.broadcast(hot), key).unionByName(rows.join(cold, key))
+
+
+def _large_star(edges: DataFrame, hot_degree: int = HOT_DEGREE) -> DataFrame:
     """Links every neighbour larger than a vertex to the smallest vertex of its neighbourhood."""
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
-    smallest = both.groupBy("u").agg(F.min("v").alias("m")).select(
-        "u", F.least("u", "m").alias("m")
+    minima = both.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("degree")).select(
+        "u", F.least("u", "m").alias("m"), "degree"
     )
-    # Filtering after the join lets both sides reuse one shuffle of ``both`` by ``u``.
     return (
-        both.join(smallest, "u")
+        _join_minimum(both, "u", minima, hot_degree)
         .where(F.col("v") > F.col("u"))
         .select(F.col("v").alias("a"), F.col("m").alias("b"))
         .distinct()
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot_degree: int = HOT_DEGREE) -> DataFrame:
     """Links a vertex and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
-    to_min = edges.join(smallest, "a").select(F.col("b").alias("x"), F.col("m").alias("y"))
-    center = smallest.select(F.col("a").alias("x"), F.col("m").alias("y"))
+    minima = edges.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("degree"))
+    to_min = _join_minimum(edges, "a", minima, hot_degree).select(F.col("b").alias("x"), F.col("m").alias("y"))
+    center = minima.select(F.col("a").alias("x"), F.col("m").alias("y"))
     return (
         to_min.unionByName(center)
         .where(F.col("x") != F.col("y"))
@@ -89,7 +105,9 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return points_further.unionAll(points_twice).limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(
+    edges: DataFrame, vertices: DataFrame, max_rounds: int = MAX_ROUNDS, hot_degree: int = HOT_DEGREE
+) -> DataFrame:
     """``(id, component)`` for every vertex, the component being its smallest connected ID.
 
     ``edges`` has ``src`` and ``dst`` columns taken as undirected; ``vertices`` has an
@@ -101,7 +119,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
     current = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
         # Each step reads its input several times, so both are materialized.
-        current = _small_star(_large_star(current).checkpoint()).checkpoint()
+        large = _large_star(current, hot_degree).checkpoint()
+        current = _small_star(large, hot_degree).checkpoint()
         if _is_star_forest(current):
             break
     else:

@@ -343,3 +343,15 @@ def test_preview_is_ordered_top_n(spark):
 
     df = spark.createDataFrame([(str(i),) for i in range(100)], "user_id string")
     assert [r.user_id for r in preview(df, "user_id", 3).collect()] == ["0", "1", "10"]
+
+
+def test_components_split_hot_vertices(spark):
+    # A hub linked to every other vertex, plus a chain, with a tiny hot threshold so the
+    # broadcast path for hub vertices is exercised.
+    links = [(0, i) for i in range(1, 40)] + [(100 + i, 101 + i) for i in range(20)]
+    edges = spark.createDataFrame(links, "src bigint, dst bigint")
+    vertices = spark.createDataFrame([(i,) for i in range(40)] + [(100 + i,) for i in range(21)], "id bigint")
+    for hot in (3, 1_000_000):
+        comps = {r.id: r.component for r in ID.connected_components(edges, vertices, hot_degree=hot).collect()}
+        assert {comps[i] for i in range(40)} == {0}
+        assert {comps[100 + i] for i in range(21)} == {100}
