@@ -53,19 +53,22 @@ def _canonical(edges: DataFrame) -> DataFrame:
 HOT_DEGREE = 1_000_000
 
 
-def _join_minimum(rows: DataFrame, key: str, minima: DataFrame, hot_degree: int) -> DataFrame:
+def _join_minimum(rows: DataFrame, key: str, minima: DataFrame, hot_degree: int | None) -> DataFrame:
     """``rows`` joined with ``minima`` (``key``, ``m``, ``degree``) on ``key``.
 
     A hub vertex (a placeholder ID shared by millions of rows) would put all of its
     rows into one join task. Its few minimum rows are therefore broadcast, and only
-    the other vertices take the shuffled join.
+    the other vertices take the shuffled join. ``hot_degree=None`` means the caller
+    has shown that no vertex can be that large, and a single join is used.
     """
+    if hot_degree is None:
+        return rows.join(minima.select(key, "m"), key)
     hot = minima.where(F.col("degree") > hot_degree).select(key, "m")
     cold = minima.where(F.col("degree") <= hot_degree).select(key, "m")
     return rows.join(F.broadcast(hot), key).unionByName(rows.join(cold, key))
 
 
-def _large_star(edges: DataFrame, hot_degree: int = HOT_DEGREE) -> DataFrame:
+def _large_star(edges: DataFrame, hot_degree: int | None = HOT_DEGREE) -> DataFrame:
     """Links every neighbour larger than a vertex to the smallest vertex of its neighbourhood."""
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
@@ -81,7 +84,7 @@ def _large_star(edges: DataFrame, hot_degree: int = HOT_DEGREE) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame, hot_degree: int = HOT_DEGREE) -> DataFrame:
+def _small_star(edges: DataFrame, hot_degree: int | None = HOT_DEGREE) -> DataFrame:
     """Links a vertex and its smaller neighbours to the smallest of them."""
     minima = edges.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("degree"))
     to_min = _join_minimum(edges, "a", minima, hot_degree).select(F.col("b").alias("x"), F.col("m").alias("y"))
@@ -94,6 +97,12 @@ def _small_star(edges: DataFrame, hot_degree: int = HOT_DEGREE) -> DataFrame:
     )
 
 
+def _hot_limit(edges: DataFrame, hot_degree: int) -> int | None:
+    """``hot_degree``, or None when ``edges`` (materialized, so counting is cheap) are too
+    few for any vertex to exceed it: a vertex has at most twice as many links as edges."""
+    return hot_degree if 2 * edges.count() > hot_degree else None
+
+
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every vertex points at most once, and only at a vertex that points nowhere.
 
@@ -119,8 +128,8 @@ def connected_components(
     current = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
         # Each step reads its input several times, so both are materialized.
-        large = _large_star(current, hot_degree).checkpoint()
-        current = _small_star(large, hot_degree).checkpoint()
+        large = _large_star(current, _hot_limit(current, hot_degree)).checkpoint()
+        current = _small_star(large, _hot_limit(large, hot_degree)).checkpoint()
         if _is_star_forest(current):
             break
     else:
