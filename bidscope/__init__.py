@@ -1,0 +1 @@
+"""Batch and streaming analytics for ad-bidding logs on Spark."""

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidscope.operators import reports as R
-from bidscope.operators.funnel import flag_columns, with_win_rate
+from bidscope.operators.ingest import parse_log
+from bidscope.operators.funnel import flag_columns, funnel, with_win_rate
 from bidscope.plans import reference_sql as Q
 from bidscope.session import run_dir
 from bidscope.sources.log import read_log_table, register_log
@@ -97,8 +98,6 @@ CHANNEL_REPORT_BY_NETWORK_SQL = NETWORK_REPORT_SQL
 def location_report_from_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The location report straight from the raw log lines, parsed and filtered as ingest
     does, without storing the typed log: a batch check of the streaming report."""
-    from bidscope.operators.ingest import parse_log
-
     return R.location_report(parse_log(read_table(spark, tables, "bid_log_lines")), "sql")
 
 
@@ -127,8 +126,6 @@ MEDIA_REPORT_BY_APPNAME_SQL = Q.funnel_sql([("appname", "appname")], "sql")
 
 def funnel_by_keys(spark: SparkSession, tables: str) -> DataFrame:
     """The shared funnel aggregate, here by carrier and network type under the SQL rules."""
-    from bidscope.operators.funnel import funnel
-
     return funnel(read_log_table(spark, tables), ["ispname", "networkmannername"], "sql")
 
 
