@@ -28,6 +28,11 @@ REPORT_SCHEMA = (
 )
 
 
+def _cores(spark: SparkSession) -> int:
+    """State partitions for a new stream: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _table_stream(spark: SparkSession, tables: str, name: str, schema: str, files_per_batch: int = 1) -> DataFrame:
     """A stream over one Parquet table of the folder, one file per micro-batch."""
     return (
@@ -51,7 +56,9 @@ def running_word_counts(spark: SparkSession, tables: str, work: str | None = Non
     """Running word totals of the ``text_feed`` stream, kept in checkpointed state."""
     work = work or run_dir(spark, "running_word_counts")
     lines = _table_stream(spark, tables, "text_feed", TEXT_FEED_SCHEMA)
-    query = start_running_word_counts(lines, f"{work}/checkpoint", f"{work}/out", available_now=True)
+    query = start_running_word_counts(
+        lines, f"{work}/checkpoint", f"{work}/out", available_now=True, state_partitions=_cores(spark)
+    )
     query.awaitTermination()
     return read_latest_table(spark, f"{work}/out", "word string, count bigint")
 
@@ -60,7 +67,9 @@ def streaming_location_report(spark: SparkSession, tables: str, work: str | None
     """The location report kept current over the ``bid_log_lines`` stream."""
     work = work or run_dir(spark, "streaming_location_report")
     lines = _table_stream(spark, tables, "bid_log_lines", LINES_SCHEMA)
-    query = start_location_report(lines, f"{work}/checkpoint", f"{work}/out", available_now=True)
+    query = start_location_report(
+        lines, f"{work}/checkpoint", f"{work}/out", available_now=True, state_partitions=_cores(spark)
+    )
     query.awaitTermination()
     return read_latest_table(spark, f"{work}/out", REPORT_SCHEMA)
 

@@ -28,8 +28,10 @@ def start_location_report(
     available_now: bool = False,
     interval: str = BATCH_INTERVAL,
     rules: str = "sql",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Emit the full current location report each batch (printed, or written under ``output``)."""
     return start_full_table_stream(
-        streaming_location_table(lines, rules), checkpoint, output, available_now, interval
+        streaming_location_table(lines, rules), checkpoint, output, available_now, interval,
+        state_partitions=state_partitions,
     )

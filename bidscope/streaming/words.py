@@ -98,13 +98,15 @@ def start_full_table_stream(
     available_now: bool = False,
     interval: str = BATCH_INTERVAL,
     on_batch: Callable[[DataFrame, int], None] | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run a streaming aggregation in complete mode, emitting the whole table each batch.
 
     The table is printed, or written to ``output/batch_id=<id>`` (the latest batch
     folder holds the current totals). State lives in ``checkpoint``: stopping and
     starting again with the same folder resumes the totals, losing and repeating
-    nothing.
+    nothing. ``state_partitions`` sets how many partitions hold the state when the
+    stream first starts (by default the session's shuffle partition count).
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -120,7 +122,17 @@ def start_full_table_stream(
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, interval).start()
+    if state_partitions is None:
+        return _trigger(writer, available_now, interval).start()
+    # The state partition count is read once, when the stream first starts, and kept
+    # in its checkpoint; the session setting is restored right after the start.
+    conf = table.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return _trigger(writer, available_now, interval).start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def start_running_word_counts(
@@ -129,9 +141,12 @@ def start_running_word_counts(
     output: str | None = None,
     available_now: bool = False,
     interval: str = BATCH_INTERVAL,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep running word totals in checkpointed state; emit all totals each batch."""
-    return start_full_table_stream(running_counts(lines), checkpoint, output, available_now, interval)
+    return start_full_table_stream(
+        running_counts(lines), checkpoint, output, available_now, interval, state_partitions=state_partitions
+    )
 
 
 def read_latest_table(spark: SparkSession, output: str, schema: str) -> DataFrame:
