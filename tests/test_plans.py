@@ -49,3 +49,16 @@ CHEAP = [
 def test_no_python_in_plans(spark, sf001, name):
     text = plan_text(jobs()[name](spark, sf001))
     assert not any(node in text for node in PYTHON_NODES), name
+
+
+def test_broadcast_hint_only_within_bound(spark):
+    from bidscope.operators.joins import bounded_broadcast
+
+    small = spark.createDataFrame([("a", 1)], "k string, v int")
+    big = spark.createDataFrame([("a",)], "k string")
+    hinted = big.join(bounded_broadcast(small, 1, max_rows=10), "k")
+    unhinted = big.join(bounded_broadcast(small, 11, max_rows=10), "k")
+    unknown = big.join(bounded_broadcast(small, None, max_rows=10), "k")
+    assert "broadcast" in hinted._jdf.queryExecution().logical().toString()
+    assert "broadcast" not in unhinted._jdf.queryExecution().logical().toString()
+    assert "broadcast" not in unknown._jdf.queryExecution().logical().toString()
