@@ -1,0 +1,18 @@
+"""Intermediate tables kept in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from bidscope.session import run_dir
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written as a Parquet table in the shared folder and read back.
+
+    This cuts the lineage: steps that use the table several times, or that lose an
+    executor, read the files instead of computing them again.
+    """
+    folder = run_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
