@@ -43,13 +43,18 @@ LABELLED_ROWS = 20_000
 # this, about one chance in a million for a word that has nothing to do with it.
 LEAST_EVIDENCE = 24.0
 
+# Lengths of the word beginnings that are features beside the words.
+BEGINNINGS = (4, 5)
+
 REJECT_SCORE = 0.7
 
 _WORDS = re.compile(r"\w+")
 
 
-def distinct_words(text: str) -> set[str]:
-    return set(_WORDS.findall(text.lower()))
+def word_features(text: str) -> set[str]:
+    """The distinct words of a text, and the beginnings that inflected forms share."""
+    words = set(_WORDS.findall(text.lower()))
+    return words.union(*({word[:size] + "*" for word in words if len(word) > size} for size in BEGINNINGS))
 
 
 def _explode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +62,7 @@ def _explode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         rows = [
             (doc, label, word)
             for doc, label, text in zip(batch.column("doc_id").to_pylist(), batch.column("toxic").to_pylist(), texts(batch.column("text")), strict=True)
-            for word in distinct_words(text)
+            for word in word_features(text)
         ]
         if rows:
             docs, labels, words = zip(*rows, strict=True)
@@ -80,40 +85,36 @@ def _telling_words(words: DataFrame, toxic: int, total: int) -> DataFrame:
     return counts.where((ratio >= LEAST_EVIDENCE) | F.col("word").isin(list(_GROUP_OF))).select("word")
 
 
-def fit_weights(
-    rows: list[list[str]], labels: np.ndarray, fairness: float = 5.0, ridge: float = 1e-3, steps: int = 400
-) -> dict[str, float]:
+def fit_weights(rows: list[list[str]], labels: np.ndarray, fairness: float = 5.0, ridge: float = 1e-5, steps: int = 1000) -> dict[str, float]:
     """Weights of the words, with the intercept under ``""``.
 
-    ``rows`` are the feature words of each labelled text. Minimises the logistic loss
-    plus ``fairness`` times the mean squared score change under identity swaps, by
-    gradient descent with momentum.
+    ``rows`` are the features of each labelled text. Minimises the logistic loss plus
+    ``fairness`` times the mean squared score change under identity swaps, by
+    accelerated gradient descent. Each weight has its own step: the inverse of a bound on
+    the loss' curvature there.
     """
-    vocabulary = sorted({word for row in rows for word in row} | {word for row in rows for own in row for word in _GROUP_OF.get(own, ())})
+    rows = [["", *row] for row in rows]
+    swapped = [(word, other) for row in rows for word in row for other in _GROUP_OF.get(word, ()) if other != word]
+    vocabulary = sorted({word for row in rows for word in row}.union(*swapped))
     number = {word: place for place, word in enumerate(vocabulary)}
-    owners = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
+    sizes = np.array([len(row) for row in rows])
+    owners = np.repeat(np.arange(len(rows)), sizes)
     features = np.array([number[word] for row in rows for word in row], np.int64)
-    swaps = np.array(
-        [(number[word], number[other]) for row in rows for word in row for other in _GROUP_OF.get(word, ()) if other != word], np.int64
-    ).reshape(-1, 2)
-    weights, bias = np.zeros(len(vocabulary)), 0.0
-    speed, bias_speed = np.zeros(len(vocabulary)), 0.0
-    widest = max([1, *(len(row) for row in rows)])
-    rate = 4.0 / (1 + widest)
-    for _ in range(steps):
-        scores = bias + np.bincount(owners, weights[features], len(rows))
-        error = (1 / (1 + np.exp(-np.clip(scores, -30, 30))) - labels) / max(1, len(rows))
-        slope = np.bincount(features, error[owners], len(vocabulary)) + ridge * weights
-        speed, bias_speed = 0.95 * speed - rate * slope, 0.95 * bias_speed - rate * error.sum()
-        weights, bias = weights + speed, bias + bias_speed
-        if len(swaps):
-            # The penalty is quadratic, so its step is taken implicitly: words move
-            # toward the mean of the words they are swapped for.
-            change = weights[swaps[:, 0]] - weights[swaps[:, 1]]
-            pull = np.bincount(swaps[:, 0], change, len(vocabulary)) - np.bincount(swaps[:, 1], change, len(vocabulary))
-            often = np.bincount(swaps.ravel(), minlength=len(vocabulary))
-            weights -= fairness / (1 + fairness) * pull / np.maximum(1, 2 * often)
-    return {"": float(bias)} | {word: float(weight) for word, weight in zip(vocabulary, weights, strict=True)}
+    left, right = np.array([(number[word], number[other]) for word, other in swapped], np.int64).reshape(-1, 2).T
+    size = len(vocabulary)
+    penalty = fairness / len(rows)
+    curvature = np.bincount(features, sizes[owners], size) / (4 * len(rows)) + ridge
+    curvature += 4 * penalty * (np.bincount(left, minlength=size) + np.bincount(right, minlength=size))
+    weights = ahead = np.zeros(size)
+    for step in range(steps):
+        scores = np.bincount(owners, ahead[features], len(rows))
+        error = (1 / (1 + np.exp(-np.clip(scores, -30, 30))) - labels) / len(rows)
+        change = 2 * penalty * (ahead[left] - ahead[right])
+        slope = np.bincount(features, error[owners], size) + ridge * ahead + np.bincount(left, change, size) - np.bincount(right, change, size)
+        moved = ahead - slope / curvature
+        ahead = moved + step / (step + 3) * (moved - weights)
+        weights = moved
+    return dict(zip(vocabulary, weights.tolist(), strict=True))
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
@@ -146,7 +147,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
 def _scores(column: pa.Array, weights: dict[str, float]) -> np.ndarray:
     known = frozenset(weights) - {""}
     totals = [
-        weights[""] + sum(weights[word] for word in sorted(known.intersection(_WORDS.findall(text.lower())))) for text in texts(column)
+        weights[""] + sum(weights[word] for word in sorted(known & word_features(text))) for text in texts(column)
     ]
     return 1 / (1 + np.exp(-np.clip(np.array(totals, float), -30, 30)))
 
