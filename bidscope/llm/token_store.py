@@ -36,6 +36,9 @@ CACHED_WORDS = 1_000_000
 
 KEYS_PER_BUCKET = 4
 
+# How a byte-level vocabulary writes a space.
+SPACE = "Ġ"
+
 MANIFEST = "shard string, first_key long, last_key long, n_docs long, n_tokens long"
 ENCODED = "doc_id long, position long, start long, n_tokens long, ids binary"
 
@@ -55,6 +58,26 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
         self.pieces: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts_with_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.starts_with_space[[number for piece, number in vocabulary.items() if piece.startswith(SPACE)]] = True
+
+    def _learn(self, words: list[str]) -> None:
+        """Remembers the ids of each word with the space before it.
+
+        The words are encoded as one text. In its ids, a word starts where a piece starts
+        with a space. Words with white space at the start would join the run before them
+        and are encoded alone.
+        """
+        apart = [word for word in words if not word or word[0].isspace()]
+        self.pieces.update(zip(apart, self._pack([" " + word for word in apart]), strict=True))
+        joined = [word for word in words if word and not word[0].isspace()]
+        if joined:
+            (packed,) = self._pack([" " + " ".join(joined)])
+            width = self.kind.itemsize
+            starts = width * np.flatnonzero(self.starts_with_space[np.frombuffer(packed, self.kind)])
+            ends = [*starts[1:].tolist(), len(packed)]
+            self.pieces.update((word, packed[start:end]) for word, start, end in zip(joined, starts.tolist(), ends, strict=True))
 
     def _pack(self, pieces: list[str]) -> list[bytes]:
         encodings = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
@@ -64,8 +87,7 @@ class TextEncoder:
         split = [None if _SPACE_IN_RUN.search(text) else text.split(" ") for text in batch]
         if len(self.pieces) > CACHED_WORDS:
             self.pieces.clear()
-        new = list(set().union(*(words[1:] for words in split if words)).difference(self.pieces))
-        self.pieces.update(zip(new, self._pack([" " + word for word in new]), strict=True))
+        self._learn(list(set().union(*(words[1:] for words in split if words)).difference(self.pieces)))
         heads = iter(self._pack([text if words is None else words[0] for text, words in zip(batch, split, strict=True)]))
         ids_of = self.pieces.__getitem__
         return [next(heads) + b"".join(map(ids_of, words[1:] if words else ())) for words in split]
@@ -85,6 +107,13 @@ def _scrambled(keys: np.ndarray, seed: int) -> np.ndarray:
     return mix(mix(keys.view(np.uint64), np.uint64(seed)), np.uint64(0x5851F42D4C957F2D))
 
 
+def _places(base: np.ndarray, pilots: np.ndarray, count: int) -> np.ndarray:
+    """The slot of each key under a pilot. Every pilot deals the keys anew."""
+    with np.errstate(over="ignore"):
+        turned = base ^ ((pilots.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93))
+    return (mix(mix(turned, np.uint64(count)), np.uint64(1)) % np.uint64(count)).astype(np.int64)
+
+
 def build_perfect_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(pilot of each bucket, slot of each key) for distinct int64 ``keys``.
 
@@ -103,17 +132,17 @@ def build_perfect_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         own = members[bucket]
         if len(own) == 0:
             break
-        pilot = 0
+        # The last keys have few free slots left and need many tries.
+        pilot, tries = 0, 32 if len(own) > 1 else 512
         while True:
-            tried = np.arange(pilot, pilot + 64, dtype=np.uint64)
-            places = (mix(base[own, None], tried) % np.uint64(count)).astype(np.int64)
+            places = _places(base[own, None], np.arange(pilot, pilot + tries), count)
             free = ~taken[places].any(axis=0)
             if len(own) > 1:
                 ordered = np.sort(places, axis=0)
                 free &= (ordered[1:] != ordered[:-1]).all(axis=0)
             if free.any():
                 break
-            pilot += 64
+            pilot += tries
         chosen = int(np.argmax(free))
         pilots[bucket] = pilot + chosen
         slots[own] = places[:, chosen]
@@ -149,8 +178,7 @@ class Shard:
         if len(self.slots) == 0:
             return np.full(len(keys), -1)
         buckets = (_scrambled(keys, 0) % np.uint64(len(self.pilots))).astype(np.int64)
-        places = mix(_scrambled(keys, 1), self.pilots[buckets].astype(np.uint64)) % np.uint64(len(self.slots))
-        fingerprints, documents = self.slots[places.astype(np.int64)].T
+        fingerprints, documents = self.slots[_places(_scrambled(keys, 1), self.pilots[buckets], len(self.slots))].T
         return np.where(fingerprints == _fingerprints(keys), documents.astype(np.int64), -1)
 
     def ids(self, document: int) -> np.ndarray:
