@@ -31,6 +31,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidscope.layout import ID_COLUMNS
+
 RULES = ("sql", "core")
 
 COUNT_METRICS = ("origin", "valid", "ad", "joiner", "suc", "shower", "cli")
@@ -104,8 +106,16 @@ def with_funnel_flags(log: DataFrame, rules: str = "sql", keep: Sequence[str] =
 
 
 def _amount_sum(cond: Column, price: str) -> Column:
+    """The spend in units: the exact sum of the prices, with the decimal point moved.
+
+    Dividing a double by 1000 could change the last digit. Finite prices too large for
+    the exact type are summed apart.
+    """
     exact = F.col(price).try_cast(AMOUNT_DECIMAL)
-    return F.coalesce(F.sum(F.when(cond, exact)).cast("double") / 1000, F.lit(0.0))
+    total = F.sum(F.when(cond, exact))
+    moved = F.when(F.abs(total) >= 1, F.concat(total.cast("string"), F.lit("E-3")).cast("double")).otherwise(total.cast("double") / 1000)
+    oversized = F.sum(F.when(cond & exact.isNull(), _finite(F.col(price)))) / 1000
+    return F.coalesce(moved, F.lit(0.0)) + F.coalesce(oversized, F.lit(0.0))
 
 
 def metric_aggregates(rules: str, suffix: str = "") -> list[Column]:
@@ -137,13 +147,21 @@ def report_columns(key_cols: Sequence[str]) -> list[Column]:
     return cols
 
 
+_DEVICE_IDS = frozenset(column for column, _ in ID_COLUMNS)
+
+
+def _key(name: str) -> Column:
+    return F.coalesce(F.col(name), F.lit("")).alias(name) if name in _DEVICE_IDS else F.col(name)
+
+
 def funnel(log: DataFrame, keys: Sequence[str | Column], rules: str = "sql") -> DataFrame:
     """Funnel totals per distinct combination of ``keys``, with both ratios.
 
-    ``keys`` are column names or named column expressions evaluated on each row.
+    ``keys`` are column names or named column expressions evaluated on each row. A
+    missing device ID counts as the empty one.
     Groups whose sums are all zero are kept.
     """
-    key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
+    key_cols = [_key(k) if isinstance(k, str) else k for k in keys]
     grouped = log.groupBy(*key_cols).agg(*metric_aggregates(rules))
     key_names = [c for c in grouped.columns if c not in METRICS]
     return grouped.select(*report_columns(key_names))

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidscope.operators.joins import BROADCAST_MAX_ROWS
 from bidscope.session import ensure_checkpoint_dir
 
 MAX_ROUNDS = 100
@@ -57,15 +58,16 @@ def _join_minimum(rows: DataFrame, key: str, minima: DataFrame, hot_degree: int
     """``rows`` joined with ``minima`` (``key``, ``m``, ``degree``) on ``key``.
 
     A hub vertex (a placeholder ID shared by millions of rows) would put all of its
-    rows into one join task. Its few minimum rows are therefore broadcast, and only
-    the other vertices take the shuffled join. ``hot_degree=None`` means the caller
+    rows into one join task. Its few minimum rows are therefore broadcast, its own rows
+    are taken out, and only the other vertices take the shuffled join. ``hot_degree=None`` means the caller
     has shown that no vertex can be that large, and a single join is used.
     """
     if hot_degree is None:
         return rows.join(minima.select(key, "m"), key)
     hot = minima.where(F.col("degree") > hot_degree).select(key, "m")
     cold = minima.where(F.col("degree") <= hot_degree).select(key, "m")
-    return rows.join(F.broadcast(hot), key).unionByName(rows.join(cold, key))
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(hot), key).unionByName(others.join(cold, key))
 
 
 def _large_star(edges: DataFrame, hot_degree: int | None = HOT_DEGREE) -> DataFrame:
@@ -98,9 +100,14 @@ def _small_star(edges: DataFrame, hot_degree: int | None = HOT_DEGREE) -> DataFr
 
 
 def _hot_limit(edges: DataFrame, hot_degree: int) -> int | None:
-    """``hot_degree``, or None when ``edges`` (materialized, so counting is cheap) are too
-    few for any vertex to exceed it: a vertex has at most twice as many links as edges."""
-    return hot_degree if 2 * edges.count() > hot_degree else None
+    """The links that make a vertex hot, or None when ``edges`` are too few for any.
+
+    ``edges`` is materialized, so counting is cheap. Both directions of n edges are 2 n
+    links, so at most 2 n / limit vertices are hot; the limit rises with n such that
+    they can always be broadcast.
+    """
+    links = 2 * edges.count()
+    return max(hot_degree, links // BROADCAST_MAX_ROWS) if links > hot_degree else None
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

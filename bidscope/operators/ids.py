@@ -35,15 +35,6 @@ def all_ids() -> Column:
     ])
 
 
-def any_id_filled() -> Column:
-    """True when some ID column is not the empty string (whitespace counts as filled)."""
-    cond = None
-    for c, _ in ID_COLUMNS:
-        term = F.coalesce(F.col(c), F.lit("")) != ""
-        cond = term if cond is None else cond | term
-    return cond
-
-
 def with_primary_id(log: DataFrame, name: str = "user_id") -> DataFrame:
     """Rows with a non-blank ID, each with its primary ID under ``name``.
 

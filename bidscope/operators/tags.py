@@ -161,6 +161,10 @@ def standard_tag_values() -> list[Column]:
     ]
 
 
+# Join keys shared out among candidates that need no lookup.
+SPREAD = 65_536
+
+
 def _candidate(tag: Column, line: Column, cell: Column) -> Column:
     return F.struct(tag.alias("tag"), line.alias("_line"), cell.alias("cell"))
 
@@ -202,7 +206,12 @@ def tag_rows(
     )
 
     listed = words.select(F.col("word").alias("token"), F.lit(True).alias("_listed"))
-    checked = expanded.join(bounded_broadcast(listed, words_bound), "token", "left")
+    # Most candidates have nothing to look up. Their keys differ, or a shuffled join
+    # would send them all to one task; no token or cell has a "|".
+    nothing = F.concat(F.lit("|"), F.pmod(F.xxhash64(*keys, "tag"), F.lit(SPREAD)).cast("string"))
+    expanded = expanded.withColumn("_token", F.coalesce("token", nothing))
+    listed = listed.withColumnRenamed("token", "_token")
+    checked = expanded.join(bounded_broadcast(listed, words_bound), "_token", "left")
     passes = F.col("_listed").isNotNull() if mode == "keep" else F.col("_listed").isNull()
     checked = checked.where(F.col("token").isNull() | passes).withColumn(
         "tag", F.coalesce(F.col("tag"), F.concat(F.lit("K"), F.col("token")))
@@ -211,7 +220,8 @@ def tag_rows(
     if cells is None:
         return checked.select(*keys, "tag", weight)
 
-    areas = cells.select(F.col("geohash").alias("cell"), F.col("areas").alias("_areas"))
-    located = checked.join(bounded_broadcast(areas, cells_bound), "cell", "left")
+    areas = cells.select(F.col("geohash").alias("_cell"), F.col("areas").alias("_areas"))
+    checked = checked.withColumn("_cell", F.coalesce("cell", nothing))
+    located = checked.join(bounded_broadcast(areas, cells_bound), "_cell", "left")
     names = F.when(F.col("cell").isNull(), F.array("tag")).otherwise(F.split("_areas", ",", -1))
     return located.select(*keys, F.explode(names).alias("tag"), weight).where(F.col("tag") != "")

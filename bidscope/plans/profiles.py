@@ -15,7 +15,7 @@ from bidscope.plans.lookups import keyword_list
 from bidscope.plans.reports import catalog
 from bidscope.session import ensure_checkpoint_dir, run_dir
 from bidscope.sources.log import read_log_table
-from bidscope.sources.store import DayPartitionedStore, upsert_store_rows
+from bidscope.sources.store import DayPartitionedStore
 from bidscope.sources.tables import read_table
 
 TAG_KEYS = ["sessionid", "user_id"]
@@ -128,7 +128,8 @@ def profile_store_upsert(
 ) -> DataFrame:
     """Write today's packed profiles into the store under ``day``; returns the whole store."""
     store = open_profile_store(spark, tables, store_root or run_dir(spark, "profile_store"))
-    store.upsert_day(day, packed_profiles(spark, tables))
+    ensure_checkpoint_dir(spark)
+    store.upsert_day(day, packed_profiles(spark, tables).checkpoint())
     return store.read()
 
 
@@ -149,11 +150,6 @@ def daily_profiles(
     return written.select("user_id", F.lit(day).alias("day"), "tags")
 
 
-def profile_store_rows_after_upsert(spark: SparkSession, tables: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """What the store holds after an upsert for ``day``, computed without writing."""
-    return upsert_store_rows(read_table(spark, tables, "profile_history"), packed_profiles(spark, tables), day)
-
-
 _IDS = f"WITH {Q.normalized_log()},\n{Q.identified_cte()}"
 
 PRIMARY_IDS_SQL = f"{_IDS}\nSELECT sessionid, user_id FROM ids"

@@ -33,13 +33,20 @@ def _cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def _table_stream(spark: SparkSession, tables: str, name: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream over one Parquet table of the folder, one file per micro-batch."""
+# Input of a micro-batch for each core of the cluster.
+BATCH_BYTES_PER_CORE = 1 << 30
+
+
+def _table_stream(spark: SparkSession, tables: str, name: str, schema: str) -> DataFrame:
+    """A stream over all files of one Parquet table, be it a single file or a folder.
+
+    A stream takes folders only, and a pattern stands for either: it matches the one
+    name it spells.
+    """
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(tables)
+        .option("maxBytesPerTrigger", _cores(spark) * BATCH_BYTES_PER_CORE)
+        .parquet(f"{tables.rstrip('/')}/{name}.parque[t]")
     )
 
 

@@ -5,11 +5,11 @@ version is published by renaming its fully written staging folder, so readers se
 either the old or the new version, never half of one. Old versions stay for the
 caller to expire.
 
-``DayPartitionedStore`` holds one folder per day (``<root>/day=<D>``). A write
-replaces only the rows of the users it carries for one day: that day's merged rows
-are staged, the old day folder moves to ``<root>/_history`` and the staged folder
-takes its place. Other days are never read or rewritten, so the cost of a write
-grows with one day, not with the whole history.
+``DayPartitionedStore`` holds versions of each day (``<root>/day=<D>/version=<V>``),
+of which the latest counts. A write replaces only the rows of the users it carries for
+one day: that day's merged rows are staged and moved in as its next version, in one
+step, so the day is readable at all times. Other days are never read or rewritten, so
+the cost of a write grows with one day, not with the whole history.
 
 File operations go through the Hadoop FileSystem of the path, so the same code
 works on HDFS, object stores and local disks.
@@ -17,8 +17,10 @@ works on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,21 +85,36 @@ class VersionedTable:
         return final
 
 
+# Characters that Spark writes as %XX in the folder name of a partition.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+# Version of the rows that a store is created from; later versions start with a time.
+FIRST_VERSION = "0"
+
+
+def _folder_label(day: str) -> str:
+    return _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", day)
+
+
 class DayPartitionedStore:
-    """Rows of ``(user_id, tags)`` stored per day label under ``root/day=<D>``."""
+    """Rows of ``(user_id, tags)`` stored per day label; any text can be a label."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def _day_dir(self, day: str) -> str:
-        return f"{self.root}/day={day}"
+        return f"{self.root}/day={_folder_label(day)}"
+
+    def _latest(self, day: str) -> str:
+        folder = self._day_dir(day)
+        return f"{folder}/{max(n for n in _children(self.spark, folder) if n.startswith('version='))}"
 
     def exists(self) -> bool:
         return _exists(self.spark, self.root)
 
     def days(self) -> list[str]:
-        return sorted(n[4:] for n in _children(self.spark, self.root) if n.startswith("day="))
+        return sorted(unquote(n[4:]) for n in _children(self.spark, self.root) if n.startswith("day="))
 
     def read(self) -> DataFrame:
         """The whole store as ``(user_id, day, tags)``; ``day`` is read as a string."""
@@ -105,13 +122,13 @@ class DayPartitionedStore:
             return self.spark.createDataFrame([], "user_id string, day string, tags string")
         df = self.spark.read.schema("user_id string, tags string, day string").option(
             "basePath", self.root
-        ).parquet(*[self._day_dir(d) for d in self.days()])
+        ).parquet(*[self._latest(d) for d in self.days()])
         return df.select("user_id", "day", "tags")
 
     def read_day(self, day: str) -> DataFrame:
         if day not in self.days():
             return self.spark.createDataFrame([], "user_id string, tags string")
-        return self.spark.read.schema("user_id string, tags string").parquet(self._day_dir(day))
+        return self.spark.read.schema("user_id string, tags string").parquet(self._latest(day))
 
     def create_from(self, rows: DataFrame) -> None:
         """Create the store from ``(user_id, day, tags)`` rows; one folder per day.
@@ -121,7 +138,8 @@ class DayPartitionedStore:
         """
         if self.exists():
             raise FileExistsError(self.root)
-        rows.select("user_id", "tags", "day").write.mode("errorifexists").partitionBy("day").parquet(self.root)
+        versioned = rows.select("user_id", "tags", "day", F.lit(FIRST_VERSION).alias("version"))
+        versioned.write.mode("errorifexists").partitionBy("day", "version").parquet(self.root)
 
     def upsert_day(self, day: str, profiles: DataFrame) -> None:
         """Write ``(user_id, tags)`` rows for ``day``, replacing only those users' rows."""
@@ -129,10 +147,7 @@ class DayPartitionedStore:
         run = _new_id()
         staging = f"{self.root}/_staging/{run}"
         merged.write.mode("errorifexists").parquet(staging)
-        target = self._day_dir(day)
-        if _exists(self.spark, target):
-            _rename(self.spark, target, f"{self.root}/_history/{run}/day={day}")
-        _rename(self.spark, staging, target)
+        _rename(self.spark, staging, f"{self._day_dir(day)}/version={run}")
 
 
 def upsert_rows(old: DataFrame, new: DataFrame, key: str = "user_id") -> DataFrame:
@@ -140,12 +155,3 @@ def upsert_rows(old: DataFrame, new: DataFrame, key: str = "user_id") -> DataFra
     cols = new.columns
     kept = old.select(*cols).join(new.select(key).distinct(), key, "left_anti")
     return kept.unionByName(new.select(*cols))
-
-
-def upsert_store_rows(store: DataFrame, profiles: DataFrame, day: str) -> DataFrame:
-    """The whole store after writing ``profiles`` for ``day``, as rows: the same rule as
-    ``DayPartitionedStore.upsert_day`` applied to a ``(user_id, day, tags)`` table."""
-    new = profiles.select("user_id", F.lit(day).alias("day"), "tags")
-    other_days = store.where(F.col("day") != day)
-    same_day = store.where(F.col("day") == day).select("user_id", "day", "tags")
-    return other_days.select("user_id", "day", "tags").unionByName(upsert_rows(same_day, new))

@@ -31,7 +31,7 @@ def consumer_options(servers: str, topic: str) -> dict[str, str]:
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
 
 

@@ -150,14 +150,14 @@ def start_running_word_counts(
 
 
 def read_latest_table(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """The table written by the most recent batch of ``start_full_table_stream``."""
+    """The table written by the most recent finished batch of ``start_full_table_stream``."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(output)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     batches = [
         int(s.getPath().getName().split("=", 1)[1])
         for s in fs.listStatus(path)
-        if s.getPath().getName().startswith("batch_id=")
+        if s.getPath().getName().startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
     ]
     if not batches:
         return spark.createDataFrame([], schema)

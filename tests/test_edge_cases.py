@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -355,3 +356,48 @@ def test_components_split_hot_vertices(spark):
         comps = {r.id: r.component for r in ID.connected_components(edges, vertices, hot_degree=hot).collect()}
         assert {comps[i] for i in range(40)} == {0}
         assert {comps[100 + i] for i in range(21)} == {100}
+
+
+def test_day_labels_may_hold_any_text(spark, scratch):
+    store = DayPartitionedStore(spark, f"{scratch}/labels")
+    labels = ["week:23", "50%", "D=1", "2026/06/07", "a b", "[x]*?"]
+    store.create_from(spark.createDataFrame([("u", day, "OLD,1") for day in labels], "user_id string, day string, tags string"))
+    for day in labels:
+        store.upsert_day(day, spark.createDataFrame([("u", "NEW,1")], "user_id string, tags string"))
+    assert sorted(tuple(row) for row in store.read().collect()) == sorted(("u", day, "NEW,1") for day in labels)
+
+
+def test_an_unfinished_write_leaves_the_old_day_readable(spark, scratch, monkeypatch):
+    from bidscope.sources import store as module
+
+    store = DayPartitionedStore(spark, f"{scratch}/unfinished")
+    store.create_from(spark.createDataFrame([("u", "d", "OLD,1")], "user_id string, day string, tags string"))
+
+    def fail(*_):
+        raise OSError("stopped before the switch")
+
+    monkeypatch.setattr(module, "_rename", fail)
+    with pytest.raises(OSError):
+        store.upsert_day("d", spark.createDataFrame([("u", "NEW,1")], "user_id string, tags string"))
+    assert [tuple(row) for row in store.read().collect()] == [("u", "d", "OLD,1")]
+
+
+def test_amounts_keep_their_digits_and_large_prices_count(spark):
+    from bidscope.operators.funnel import metric_aggregates
+
+    def spend(*prices):
+        row = {"requestmode": 2, "processnode": 0, "iseffective": 1, "isbilling": 1, "isbid": 1, "iswin": 1, "adorderid": 1, "adpayment": 0.0}
+        log = spark.createDataFrame([row | {"winprice": price} for price in prices])
+        return log.agg(*metric_aggregates("sql")).first()["DSPcon"]
+
+    assert str(spend(468000.5, 990.6)) == "468.9911"
+    assert spend(1e19) == 1e16
+    assert spend(float("nan"), float("inf"), 2500.0) == 2.5
+
+
+def test_missing_device_ids_are_one_report_group(spark):
+    from bidscope.operators.funnel import funnel
+
+    row = {"requestmode": 1, "processnode": 1, "iseffective": 0, "isbilling": 0, "isbid": 0, "iswin": 0, "adorderid": 0, "adpayment": 0.0, "winprice": 0.0}
+    log = spark.createDataFrame([row | {"mac": mac} for mac in (None, "", "m")])
+    assert {r.mac: r.origin for r in funnel(log, ["mac"]).collect()} == {"": 2, "m": 1}

@@ -91,3 +91,15 @@ def test_tokenize_edge_cases(spark):
     rows = [("a  b ",), (" a",), ("",), ("   ",), ("x\ty",)]
     got = [r.word for r in tokenize(spark.createDataFrame(rows, "value string")).collect()]
     assert bag([(w,) for w in got]) == bag([("a",), ("",), ("b",), ("",), ("a",), ("",), ("x\ty",)])
+
+
+def test_streams_read_tables_of_several_files(spark, sf0001, scratch):
+    from bidscope.plans import streams
+    from bidscope.sources.tables import read_table
+
+    read_table(spark, sf0001, "text_feed").repartition(3).write.parquet(f"{scratch}/text_feed.parquet")
+
+    def counts(folder):
+        return sorted(tuple(row) for row in streams.running_word_counts(spark, folder).collect())
+
+    assert counts(scratch) == counts(sf0001)
