@@ -166,12 +166,15 @@ def mixed(documents: DataFrame, labelled: DataFrame, targets: dict[str, float],
     """The rows of ``documents``, each as often as its rate says.
 
     A rate of 1.3 gives one copy, and a second in three of ten cases, by a hash of the
-    row's id and text. All columns stay as they are.
+    row's id and text. The token budget leaves room for every domain, so a rate between a
+    half and one, as mixed documents of a large domain get, gives one copy. All columns
+    stay as they are.
     """
     domains = sorted(targets)
     classifier = learn_domains(documents, labelled, domains, domain)
     rows = classifier.measured(documents.select(F.struct("*").alias("row"), "text"))
     rates = fit_rates(stored(rows.select("n_tokens", "shares"), "domain-shares"), [targets[name] for name in domains])
     chance = F.pmod(F.xxhash64("row.doc_id", "text"), F.lit(1_000_000)) / 1_000_000
-    copies = F.floor(F.round(rates.column(F.col("shares")), 2) + chance).cast("int")
+    rate = rates.column(F.col("shares"))
+    copies = F.floor(F.when(rate.between(0.5, 1.0), 1.0).otherwise(rate) + chance).cast("int")
     return rows.withColumn("copy", F.explode(F.array_repeat(F.lit(1), copies))).select("row.*")
