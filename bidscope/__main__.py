@@ -9,9 +9,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from bidscope.plans import approx, geo, identity, ingest, lookups, profiles, reports, streams
+from bidscope.plans import approx, clicks, geo, identity, ingest, lookups, profiles, reports, streams
 
-_MODULES = (reports, ingest, lookups, geo, profiles, identity, streams, approx)
+_MODULES = (reports, ingest, lookups, geo, profiles, identity, streams, approx, clicks)
 
 
 def jobs() -> dict:

@@ -105,17 +105,17 @@ def with_funnel_flags(log: DataFrame, rules: str = "sql", keep: Sequence[str] =
     return log.select(*[F.col(c) for c in keep], *flag_columns(rules))
 
 
-def _amount_sum(cond: Column, price: str) -> Column:
-    """The spend in units: the exact sum of the prices, with the decimal point moved.
-
-    Dividing a double by 1000 could change the last digit. Finite prices too large for
-    the exact type are summed apart.
-    """
+def price_totals(cond: Column, price: str) -> tuple[Column, Column]:
+    """The exact sum of the prices, and the sum of finite ones too large for the exact type."""
     exact = F.col(price).try_cast(AMOUNT_DECIMAL)
-    total = F.sum(F.when(cond, exact))
+    return F.sum(F.when(cond, exact)), F.sum(F.when(cond & exact.isNull(), _finite(F.col(price))))
+
+
+def spend(total: Column, oversized: Column) -> Column:
+    """The spend in units of sums from :func:`price_totals`: the exact one with its decimal
+    point moved, as dividing a double by 1000 could change the last digit."""
     moved = F.when(F.abs(total) >= 1, F.concat(total.cast("string"), F.lit("E-3")).cast("double")).otherwise(total.cast("double") / 1000)
-    oversized = F.sum(F.when(cond & exact.isNull(), _finite(F.col(price)))) / 1000
-    return F.coalesce(moved, F.lit(0.0)) + F.coalesce(oversized, F.lit(0.0))
+    return F.coalesce(moved, F.lit(0.0)) + F.coalesce(oversized / 1000, F.lit(0.0))
 
 
 def metric_aggregates(rules: str, suffix: str = "") -> list[Column]:
@@ -123,8 +123,8 @@ def metric_aggregates(rules: str, suffix: str = "") -> list[Column]:
     cond = flag_conditions(rules)
     counts = [F.sum(F.when(cond[m], 1).otherwise(0)).cast("bigint").alias(m + suffix) for m in COUNT_METRICS]
     amounts = [
-        _amount_sum(cond["spend"], "winprice").alias("DSPcon" + suffix),
-        _amount_sum(cond["spend"], "adpayment").alias("DSPcos" + suffix),
+        spend(*price_totals(cond["spend"], "winprice")).alias("DSPcon" + suffix),
+        spend(*price_totals(cond["spend"], "adpayment")).alias("DSPcos" + suffix),
     ]
     return counts + amounts
 

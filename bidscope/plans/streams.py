@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bidscope.plans import reference_sql as Q
 from bidscope.plans.ingest import INGEST_LOG_LINES_SQL
 from bidscope.session import run_dir
-from bidscope.streaming.reports import start_location_report
+from bidscope.streaming.reports import start_location_report, start_order_pacing
 from bidscope.streaming.words import (
     read_batch_counts,
     read_latest_table,
@@ -26,6 +26,7 @@ REPORT_SCHEMA = (
     "provincename string, cityname string, origin bigint, valid bigint, ad bigint, joiner bigint, "
     "suc bigint, sucr double, shower bigint, cli bigint, clir double, DSPcos double, DSPcon double"
 )
+PACING_SCHEMA = "adorderid int, hour string, wins bigint, spend double, spend_to_date double"
 
 
 def _cores(spark: SparkSession) -> int:
@@ -81,6 +82,17 @@ def streaming_location_report(spark: SparkSession, tables: str, work: str | None
     return read_latest_table(spark, f"{work}/out", REPORT_SCHEMA)
 
 
+def order_spend_pacing(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+    """Every order's hourly and day-to-date spend, kept current over the ``bid_log_lines`` stream."""
+    work = work or run_dir(spark, "order_spend_pacing")
+    lines = _table_stream(spark, tables, "bid_log_lines", LINES_SCHEMA)
+    query = start_order_pacing(
+        lines, f"{work}/checkpoint", f"{work}/out", available_now=True, state_partitions=_cores(spark)
+    )
+    query.awaitTermination()
+    return read_latest_table(spark, f"{work}/out", PACING_SCHEMA)
+
+
 RUNNING_WORD_COUNTS_SQL = """
 WITH t AS (SELECT regexp_replace(value, ' +$', '') AS v, value FROM text_feed),
 tokens AS (
@@ -94,3 +106,17 @@ STREAMING_LOCATION_REPORT_SQL = Q.funnel_sql(
 ).replace("WITH ", f"WITH ingested AS ({INGEST_LOG_LINES_SQL}),\n", 1)
 
 LOCATION_REPORT_FROM_LINES_SQL = STREAMING_LOCATION_REPORT_SQL
+
+ORDER_SPEND_PACING_SQL = f"""
+WITH ingested AS ({INGEST_LOG_LINES_SQL}),
+hours AS (
+  SELECT adorderid, substr(requestdate, 1, 13) AS hour, count(*) AS wins,
+    coalesce(sum(TRY_CAST(winprice AS DECIMAL(28,10))), 0) AS total
+  FROM ingested WHERE iseffective = 1 AND isbilling = 1 AND iswin = 1 AND adorderid <> 0 GROUP BY 1, 2
+)
+SELECT h.adorderid, h.hour, any_value(h.wins) AS wins, CAST(any_value(h.total) AS DOUBLE) / 1000 AS spend,
+  CAST(sum(earlier.total) AS DOUBLE) / 1000 AS spend_to_date
+FROM hours h JOIN hours earlier
+  ON h.adorderid = earlier.adorderid AND substr(h.hour, 1, 10) = substr(earlier.hour, 1, 10) AND earlier.hour <= h.hour
+GROUP BY 1, 2
+"""

@@ -1,9 +1,12 @@
-"""A folder of Parquet tables, each stored as ``<folder>/<name>.parquet``."""
+"""A folder of Parquet tables, each stored as ``<folder>/<name>.parquet``, and the
+intermediate tables that jobs keep in the cluster's shared folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidscope.session import run_dir
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -11,3 +14,15 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written as a Parquet table in the shared folder and read back.
+
+    Steps that use the table several times read the files instead of computing it again,
+    also after an executor is lost. A join then shuffles the table plainly, which lets
+    adaptive execution split a key that very many rows share.
+    """
+    folder = run_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -97,7 +97,7 @@ def start_full_table_stream(
     output: str | None = None,
     available_now: bool = False,
     interval: str = BATCH_INTERVAL,
-    on_batch: Callable[[DataFrame, int], None] | None = None,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run a streaming aggregation in complete mode, emitting the whole table each batch.
@@ -105,14 +105,15 @@ def start_full_table_stream(
     The table is printed, or written to ``output/batch_id=<id>`` (the latest batch
     folder holds the current totals). State lives in ``checkpoint``: stopping and
     starting again with the same folder resumes the totals, losing and repeating
-    nothing. ``state_partitions`` sets how many partitions hold the state when the
+    nothing. ``finish`` derives what is emitted from the whole table, for steps that a
+    stream itself cannot run, such as windows. ``state_partitions`` sets how many partitions hold the state when the
     stream first starts (by default the session's shuffle partition count).
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if on_batch is not None:
-            on_batch(batch, batch_id)
-        elif output is None:
+        if finish is not None:
+            batch = finish(batch)
+        if output is None:
             batch.show(truncate=False)
         else:
             batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")

@@ -2,11 +2,13 @@
 
 import pytest
 
+from bidscope.plans import clicks as C
 from bidscope.plans import geo as G
 from bidscope.plans import identity as I
 from bidscope.plans import ingest as N
 from bidscope.plans import lookups as L
 from bidscope.plans import profiles as P
+from bidscope.plans import streams as S
 from tests.compare import assert_same
 
 CASES = [
@@ -47,6 +49,10 @@ CASES = [
     (I.merged_profiles, I.MERGED_PROFILES_SQL),
     (I.merged_profile_store, I.MERGED_PROFILE_STORE_SQL),
     (I.node_components, I.NODE_COMPONENTS_SQL),
+    (C.click_attribution, C.CLICK_ATTRIBUTION_SQL),
+    (C.reach_frequency_report, C.REACH_FREQUENCY_REPORT_SQL),
+    (C.lookalike_audience, C.LOOKALIKE_AUDIENCE_SQL),
+    (S.order_spend_pacing, S.ORDER_SPEND_PACING_SQL),
 ]
 
 
