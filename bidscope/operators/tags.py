@@ -2,7 +2,8 @@
 
 A tagger is a Column holding ``array<struct<tag: string, weight: bigint>>`` for the
 row, so any number of taggers run in one projection and one ``inline``: the rows
-never leave the JVM. Tags that need a lookup (keywords, app catalog, business
+never leave the JVM. The ``tag_*`` functions give the text of a plain tag, which
+``single`` makes a tagger. Tags that need a lookup (keywords, app catalog, business
 areas) are joins, added by the functions below.
 
 Matching is exact and case-sensitive; values are not trimmed.
@@ -16,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.functions.text import not_blank
+from bidscope.operators.geo import split_areas
 from bidscope.operators.joins import bounded_broadcast
+from bidscope.sources.tables import stored
 
 TAG_ARRAY = "array<struct<tag:string,weight:bigint>>"
 
@@ -53,46 +56,48 @@ def _coded(column: str, values: Sequence, codes: Sequence[str]) -> Column:
 def tag_slot_type() -> Column:
     """``LC`` + the ad slot type, at least two digits (LC01, LC10, LC100), when above 0."""
     t = F.col("adspacetype")
-    return single(F.when(t > 0, F.format_string("LC%02d", t)))
+    return F.when(t > 0, F.format_string("LC%02d", t))
 
 
 def tag_slot_name() -> Column:
-    return single(_prefixed_unless_blank("LN", "adspacetypename"))
+    return _prefixed_unless_blank("LN", "adspacetypename")
 
 
 def tag_app() -> Column:
     """``APP`` + the app name, unless blank."""
-    return single(_prefixed_unless_blank("APP", "appname"))
+    return _prefixed_unless_blank("APP", "appname")
 
 
 def tag_channel() -> Column:
     """``CN`` + the ad platform provider, always."""
-    return single(F.concat(F.lit("CN"), F.col("adplatformproviderid").cast("string")))
+    return F.concat(F.lit("CN"), F.col("adplatformproviderid").cast("string"))
 
 
 def tag_os() -> Column:
-    return single(_coded("client", [1, 2, 3], CLIENT_CODES))
+    return _coded("client", [1, 2, 3], CLIENT_CODES)
 
 
 def tag_network() -> Column:
-    return single(_coded("networkmannername", NETWORK_NAMES, NETWORK_CODES))
+    return _coded("networkmannername", NETWORK_NAMES, NETWORK_CODES)
 
 
 def tag_carrier() -> Column:
-    return single(_coded("ispname", CARRIER_NAMES, CARRIER_CODES))
+    return _coded("ispname", CARRIER_NAMES, CARRIER_CODES)
 
 
 def tag_province() -> Column:
-    return single(_prefixed_unless_blank("ZP", "provincename"))
+    return _prefixed_unless_blank("ZP", "provincename")
 
 
 def tag_city() -> Column:
-    return single(_prefixed_unless_blank("ZC", "cityname"))
+    return _prefixed_unless_blank("ZC", "cityname")
 
 
-def standard_taggers() -> list[Column]:
-    """The taggers that need no lookup, in their customary order."""
-    return [single(v) for v in standard_tag_values()]
+def standard_tags() -> list[Column]:
+    """The tags that need no lookup; each is null where a row does not have it."""
+    return [
+        tag_slot_type(), tag_slot_name(), tag_app(), tag_channel(), tag_os(), tag_network(), tag_carrier(), tag_province(), tag_city(),
+    ]
 
 
 def apply_taggers(rows: DataFrame, taggers: Sequence[Column], keys: Sequence[str]) -> DataFrame:
@@ -140,88 +145,61 @@ def tag_app_with_fallback(
     return joined.where(name.isNotNull()).select(*keys, tag.alias("tag"), F.lit(1).cast("bigint").alias("weight"))
 
 
-def total_per_key(tags: DataFrame, key: str = "user_id") -> DataFrame:
-    """Sum of weights per (key, tag)."""
-    return tags.groupBy(key, "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
-
+def _candidates(rows: DataFrame, keys: Sequence[str], cell: Column | None = None) -> DataFrame:
+    """A row for each plain ``tag``, each keyword ``token`` and the ``cell`` of every row.
 
-def standard_tag_values() -> list[Column]:
-    """The tag text of each plain tagger, null when the tagger gives no tag."""
-    t = F.col("adspacetype")
-    return [
-        F.when(t > 0, F.format_string("LC%02d", t)),
-        _prefixed_unless_blank("LN", "adspacetypename"),
-        _prefixed_unless_blank("APP", "appname"),
-        F.concat(F.lit("CN"), F.col("adplatformproviderid").cast("string")),
-        _coded("client", [1, 2, 3], CLIENT_CODES),
-        _coded("networkmannername", NETWORK_NAMES, NETWORK_CODES),
-        _coded("ispname", CARRIER_NAMES, CARRIER_CODES),
-        _prefixed_unless_blank("ZP", "provincename"),
-        _prefixed_unless_blank("ZC", "cityname"),
-    ]
+    The other two columns are null. The rows are read once.
+    """
+    none = F.lit(None).cast("string")
+    keywords = F.coalesce(F.col("keywords"), F.lit(""))
+    parts = [(tag, none, none) for tag in standard_tags()] + [(none, keywords, none)]
+    if cell is not None:
+        parts.append((none, none, cell))
+    structs = [F.struct(tag.alias("tag"), line.alias("_line"), place.alias("cell")) for tag, line, place in parts]
+    found = rows.select(*keys, F.inline(F.array(*structs))).where("tag is not null or _line is not null or cell is not null")
+    tokens = F.when(F.col("_line").isNotNull(), F.split("_line", r"\|", -1)).otherwise(F.array(none))
+    return found.select(*keys, "tag", "cell", F.explode(tokens).alias("token")).where(
+        F.col("token").isNull() | F.length("token").between(KEYWORD_MIN, KEYWORD_MAX)
+    )
 
 
 # Join keys shared out among candidates that need no lookup.
 SPREAD = 65_536
 
 
-def _candidate(tag: Column, line: Column, cell: Column) -> Column:
-    return F.struct(tag.alias("tag"), line.alias("_line"), cell.alias("cell"))
+def tag_rows(rows: DataFrame, keys: Sequence[str], words: DataFrame, words_bound: int | None = None) -> DataFrame:
+    """Every plain tag and listed keyword tag of every row, weight 1, in one pass."""
+    # Plain tags have nothing to look up. Their keys differ, or a shuffled join would
+    # send them all to one task; no token has a "|".
+    nothing = F.concat(F.lit("|"), F.pmod(F.xxhash64(*keys, "tag"), F.lit(SPREAD)).cast("string"))
+    candidates = _candidates(rows, keys).withColumn("_key", F.coalesce("token", nothing))
+    listed = words.select(F.col("word").alias("_key"), F.lit(True).alias("_listed"))
+    return (
+        candidates.join(bounded_broadcast(listed, words_bound), "_key", "left")
+        .where(F.col("token").isNull() | F.col("_listed"))
+        .select(*keys, F.coalesce("tag", F.concat(F.lit("K"), F.col("token"))).alias("tag"), F.lit(1).cast("bigint").alias("weight"))
+    )
 
 
-def tag_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    words: DataFrame,
-    words_bound: int | None = None,
-    cells: DataFrame | None = None,
-    cells_bound: int | None = None,
-    mode: str = "keep",
+def counted_tags(
+    rows: DataFrame, words: DataFrame, cells: DataFrame, words_bound: int | None = None, cells_bound: int | None = None
 ) -> DataFrame:
-    """Every tag of every row in one pass, weight 1: the plain tags, the keyword tags
-    and, when ``cells`` (``geohash``, ``areas``) is given, the business areas of the
-    row's ``cell`` column.
-
-    Each row expands into candidates (one per plain tag, one for its keyword line, one
-    for its cell); the keyword line expands into tokens, which are checked against the
-    word list, and the cell is looked up in the area table, through two left joins
-    that are broadcast when their bounds allow. The log is read once, and every
-    expression is a built-in one that whole-stage code generation compiles.
+    """``(user_id, tag, weight)`` of the plain tags, listed keywords and business areas.
+
+    ``cells`` (``geohash``, ``areas``) names the areas of each row's ``cell``. Tags,
+    keywords and cells are counted per user first, so the lookups see each once, and
+    plain tags take no part in them. A tag may come in several rows.
     """
-    if mode not in ("keep", "drop"):
-        raise ValueError(f"mode must be 'keep' or 'drop', not {mode!r}")
-    none = F.lit(None).cast("string")
-    parts = [_candidate(v, none, none) for v in standard_tag_values()]
-    parts.append(_candidate(none, F.coalesce(F.col("keywords"), F.lit("")), none))
-    if cells is not None:
-        parts.append(_candidate(none, none, F.col("cell")))
-    candidates = rows.select(*keys, F.inline(F.array(*parts))).where(
-        F.col("tag").isNotNull() | F.col("_line").isNotNull() | F.col("cell").isNotNull()
+    counted = stored(
+        _candidates(rows, ["user_id"], F.col("cell")).groupBy("user_id", "tag", "token", "cell").agg(F.count("*").alias("weight")),
+        "tag-counts",
     )
-    token = F.explode(
-        F.when(F.col("_line").isNotNull(), F.split("_line", r"\|", -1)).otherwise(F.array(none))
-    ).alias("token")
-    expanded = candidates.select(*keys, "tag", "cell", token).where(
-        F.col("token").isNull() | F.length("token").between(KEYWORD_MIN, KEYWORD_MAX)
-    )
-
-    listed = words.select(F.col("word").alias("token"), F.lit(True).alias("_listed"))
-    # Most candidates have nothing to look up. Their keys differ, or a shuffled join
-    # would send them all to one task; no token or cell has a "|".
-    nothing = F.concat(F.lit("|"), F.pmod(F.xxhash64(*keys, "tag"), F.lit(SPREAD)).cast("string"))
-    expanded = expanded.withColumn("_token", F.coalesce("token", nothing))
-    listed = listed.withColumnRenamed("token", "_token")
-    checked = expanded.join(bounded_broadcast(listed, words_bound), "_token", "left")
-    passes = F.col("_listed").isNotNull() if mode == "keep" else F.col("_listed").isNull()
-    checked = checked.where(F.col("token").isNull() | passes).withColumn(
-        "tag", F.coalesce(F.col("tag"), F.concat(F.lit("K"), F.col("token")))
+    listed = bounded_broadcast(words.select(F.col("word").alias("token")), words_bound)
+    areas = bounded_broadcast(cells.select(F.col("geohash").alias("cell"), "areas"), cells_bound)
+    keywords = counted.where("token is not null").join(listed, "token", "left_semi")
+    located = counted.where("cell is not null").join(areas, "cell")
+    return (
+        counted.where("tag is not null").select("user_id", "tag", "weight")
+        .unionByName(keywords.select("user_id", F.concat(F.lit("K"), F.col("token")).alias("tag"), "weight"))
+        .unionByName(located.select("user_id", F.explode(split_areas(F.col("areas"))).alias("tag"), "weight"))
     )
-    weight = F.lit(1).cast("bigint").alias("weight")
-    if cells is None:
-        return checked.select(*keys, "tag", weight)
-
-    areas = cells.select(F.col("geohash").alias("_cell"), F.col("areas").alias("_areas"))
-    checked = checked.withColumn("_cell", F.coalesce("cell", nothing))
-    located = checked.join(bounded_broadcast(areas, cells_bound), "_cell", "left")
-    names = F.when(F.col("cell").isNull(), F.array("tag")).otherwise(F.split("_areas", ",", -1))
-    return located.select(*keys, F.explode(names).alias("tag"), weight).where(F.col("tag") != "")

@@ -48,7 +48,7 @@ def row_tags(spark: SparkSession, tables: str) -> DataFrame:
 def _keyword_profile(spark: SparkSession, tables: str, mode: str) -> DataFrame:
     log = identified_log(spark, tables)
     words, bound = keyword_list(spark, tables)
-    return TG.total_per_key(TG.tag_keywords(log, words, ["user_id"], bound, mode=mode))
+    return PR.user_profiles(TG.tag_keywords(log, words, ["user_id"], bound, mode=mode))
 
 
 def keyword_tags(spark: SparkSession, tables: str) -> DataFrame:
@@ -64,7 +64,7 @@ def keyword_tags_drop(spark: SparkSession, tables: str) -> DataFrame:
 def app_tags_with_fallback(spark: SparkSession, tables: str) -> DataFrame:
     """Per user app tags, naming the app from the catalog when the row has no name."""
     apps, bound = catalog(spark, tables, "tab")
-    return TG.total_per_key(TG.tag_app_with_fallback(identified_log(spark, tables), apps, ["user_id"], bound))
+    return PR.user_profiles(TG.tag_app_with_fallback(identified_log(spark, tables), apps, ["user_id"], bound))
 
 
 def custom_taggers(spark: SparkSession, tables: str, taggers=None) -> DataFrame:
@@ -73,26 +73,24 @@ def custom_taggers(spark: SparkSession, tables: str, taggers=None) -> DataFrame:
     A tagger is a Column of ``array<struct<tag, weight>>``; the default set tags the
     device profile: operating system, network, carrier and slot type.
     """
-    taggers = taggers or [TG.tag_os(), TG.tag_network(), TG.tag_carrier(), TG.tag_slot_type()]
-    return TG.total_per_key(TG.apply_taggers(identified_log(spark, tables), taggers, ["user_id"]))
+    taggers = taggers or [TG.single(tag) for tag in (TG.tag_os(), TG.tag_network(), TG.tag_carrier(), TG.tag_slot_type())]
+    return PR.user_profiles(TG.apply_taggers(identified_log(spark, tables), taggers, ["user_id"]))
 
 
-def all_tag_rows(spark: SparkSession, tables: str, cache_root: str | None = None) -> DataFrame:
-    """Row tags and business-area tags of every identified row.
+def user_profiles(
+    spark: SparkSession, tables: str, cache_root: str | None = None, users: DataFrame | None = None
+) -> DataFrame:
+    """Total weight of every tag per primary user ID, for all users or the few in ``users``.
 
-    The area cache is refreshed first (one pass over the coordinates); the tags then
-    come from a single pass over the identified rows.
+    The area cache is refreshed first, in one pass over the coordinates of the whole log.
     """
     log = read_log_table(spark, tables)
     cache, cache_bound = refresh_area_cache(spark, tables, cache_root or run_dir(spark, "area_cache"), log)
     words, words_bound = keyword_list(spark, tables)
-    located = with_cell_if_in_bounds(with_primary_id(log))
-    return TG.tag_rows(located, TAG_KEYS, words, words_bound, cache, cache_bound)
-
-
-def user_profiles(spark: SparkSession, tables: str, cache_root: str | None = None) -> DataFrame:
-    """Total weight of every tag per primary user ID."""
-    return PR.user_profiles(all_tag_rows(spark, tables, cache_root))
+    rows = with_primary_id(log)
+    if users is not None:
+        rows = rows.join(F.broadcast(users), "user_id", "left_semi")
+    return PR.user_profiles(TG.counted_tags(with_cell_if_in_bounds(rows), words, cache, words_bound, cache_bound))
 
 
 def packed_profiles(spark: SparkSession, tables: str, cache_root: str | None = None) -> DataFrame:
@@ -102,7 +100,8 @@ def packed_profiles(spark: SparkSession, tables: str, cache_root: str | None = N
 
 def profile_preview(spark: SparkSession, tables: str) -> DataFrame:
     """The twenty profiles with the smallest user IDs."""
-    return packed_profiles(spark, tables).orderBy("user_id").limit(20)
+    first = identified_log(spark, tables).select("user_id").distinct().orderBy("user_id").limit(20)
+    return PR.pack_profiles(user_profiles(spark, tables, users=first)).orderBy("user_id")
 
 
 def tag_audience_sizes(spark: SparkSession, tables: str) -> DataFrame:

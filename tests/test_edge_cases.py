@@ -162,7 +162,7 @@ def test_slot_network_and_keyword_tags(spark):
         for t, n in [(1, "WIFI"), (9, "Wifi"), (10, ""), (100, "4G"), (0, "2G")]
     ])
     rows = with_primary_id(log)
-    tags = TG.apply_taggers(rows, [TG.tag_slot_type(), TG.tag_network()], ["sessionid"]).collect()
+    tags = TG.apply_taggers(rows, [TG.single(TG.tag_slot_type()), TG.single(TG.tag_network())], ["sessionid"]).collect()
     by_row = {}
     for r in tags:
         by_row.setdefault(r.sessionid, set()).add(r.tag)
@@ -241,7 +241,7 @@ def test_merged_profile_example(spark):
     ])
     rows = with_all_ids(log)
     comps = ID.connected_components(ID.identity_edges(rows), ID.identity_vertices(rows))
-    tags = TG.apply_taggers(with_primary_id(log), [TG.tag_channel()], ["user_id"])
+    tags = TG.apply_taggers(with_primary_id(log), [TG.single(TG.tag_channel())], ["user_id"])
     profiles = tags.groupBy("user_id", "tag").agg(F.sum("weight").alias("weight"))
     merged = {(r.component, r.tag): r.weight for r in ID.merged_profiles(profiles, comps).collect()}
     assert {c for c, _ in merged} == {"ID: c"}
@@ -401,3 +401,20 @@ def test_missing_device_ids_are_one_report_group(spark):
     row = {"requestmode": 1, "processnode": 1, "iseffective": 0, "isbilling": 0, "isbid": 0, "iswin": 0, "adorderid": 0, "adpayment": 0.0, "winprice": 0.0}
     log = spark.createDataFrame([row | {"mac": mac} for mac in (None, "", "m")])
     assert {r.mac: r.origin for r in funnel(log, ["mac"]).collect()} == {"": 2, "m": 1}
+
+
+def test_profiles_count_every_kind_of_tag(spark):
+    one = {"imei": "x", "adspacetype": 3, "adspacetypename": " ", "appname": "App", "adplatformproviderid": 9, "client": 2,
+           "networkmannername": "3G", "ispname": "联通", "provincename": "P", "cityname": "C", "keywords": "kw1|no1|kw1|kw"}
+    rows = with_primary_id(log_rows(spark, [one, one | {"keywords": "kw1", "appname": ""}])).withColumn("cell", F.lit("wx4eqxyq"))
+    words = spark.createDataFrame([("kw1",), ("kw",)], "word string")
+    cells = spark.createDataFrame([("wx4eqxyq", "A,,B,A"), ("other", "Z")], "geohash string, areas string")
+    expected = {
+        "LC03": 2, "APPApp": 1, "CN9": 2, "D00010002": 2, "D00020003": 2, "D00030002": 2, "ZPP": 2, "ZCC": 2, "Kkw1": 3, "A": 4, "B": 2,
+    }
+    # With a proven bound the lookups are broadcast, without one they are shuffled.
+    for bound in (2, None):
+        tags = TG.counted_tags(rows, words, cells, bound, bound).groupBy("tag").agg(F.sum("weight").alias("weight")).collect()
+        assert {row.tag: row.weight for row in tags} == expected
+    by_row = TG.tag_rows(rows, ["user_id"], words).groupBy("tag").count().collect()
+    assert {row.tag: row["count"] for row in by_row} == {tag: weight for tag, weight in expected.items() if tag not in "AB"}
