@@ -11,9 +11,8 @@ from bidscope.llm import jobs
 from bidscope.llm.contamination import without_contaminated
 from bidscope.llm.mixing import mixed
 from bidscope.llm.near_duplicates import near_duplicates
-from bidscope.llm.tables import stored
 from bidscope.llm.toxicity import train_toxicity, without_toxic
-from bidscope.sources.tables import read_table
+from bidscope.sources.tables import read_table, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
