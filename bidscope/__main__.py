@@ -1,7 +1,11 @@
-"""Run one job over a folder of tables and print its result.
+"""Run one job over a folder of tables and print or store its result.
 
-    python -m bidscope <job> <tables folder> [--rows N]
+    python -m bidscope <job> <tables folder> [--rows N] [--output FOLDER] [--set NAME=VALUE ...]
     python -m bidscope --list
+
+``--set`` gives one of the job's own arguments, such as the day and the store:
+
+    python -m bidscope daily_profiles /data/tables --set day=2026-06-07 --set store_root=/data/profiles
 """
 
 from __future__ import annotations
@@ -10,6 +14,7 @@ import argparse
 import inspect
 
 from bidscope.plans import approx, clicks, geo, identity, ingest, lookups, profiles, reports, streams
+from bidscope.session import build_session
 
 _MODULES = (reports, ingest, lookups, geo, profiles, identity, streams, approx, clicks)
 
@@ -27,23 +32,31 @@ def jobs() -> dict:
     return found
 
 
-def main() -> None:
+def main(arguments: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="bidscope")
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables", nargs="?")
     parser.add_argument("--rows", type=int, default=20)
+    parser.add_argument("--output", help="a new folder for the result as Parquet, instead of printing it")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="settings")
     parser.add_argument("--list", action="store_true")
-    args = parser.parse_args()
+    args = parser.parse_args(arguments)
     available = jobs()
     if args.list or not args.job:
         print("\n".join(sorted(available)))
         return
     if args.job not in available or not args.tables:
         parser.error(f"unknown job or missing tables folder; one of: {', '.join(sorted(available))}")
-    from bidscope.session import build_session
-
-    spark = build_session()
-    available[args.job](spark, args.tables).show(args.rows, truncate=False)
+    settings = dict(setting.partition("=")[::2] for setting in args.settings)
+    unknown = settings.keys() - list(inspect.signature(available[args.job]).parameters)[2:]
+    if unknown:
+        parser.error(f"{args.job} has no argument {', '.join(sorted(unknown))}")
+
+    result = available[args.job](build_session(), args.tables, **settings)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":

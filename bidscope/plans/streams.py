@@ -16,6 +16,7 @@ from bidscope.streaming.reports import start_location_report, start_order_pacing
 from bidscope.streaming.words import (
     read_batch_counts,
     read_latest_table,
+    read_line_stream,
     start_batch_word_counts,
     start_running_word_counts,
 )
@@ -39,16 +40,13 @@ BATCH_BYTES_PER_CORE = 1 << 30
 
 
 def _table_stream(spark: SparkSession, tables: str, name: str, schema: str) -> DataFrame:
-    """A stream over all files of one Parquet table, be it a single file or a folder.
+    """The lines of all files of one Parquet table, be it a single file or a folder.
 
     A stream takes folders only, and a pattern stands for either: it matches the one
     name it spells.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("maxBytesPerTrigger", _cores(spark) * BATCH_BYTES_PER_CORE)
-        .parquet(f"{tables.rstrip('/')}/{name}.parque[t]")
-    )
+    path = f"{tables.rstrip('/')}/{name}.parque[t]"
+    return read_line_stream(spark, "parquet", path, schema=schema, maxBytesPerTrigger=_cores(spark) * BATCH_BYTES_PER_CORE)
 
 
 def batch_word_counts(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:

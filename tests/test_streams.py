@@ -2,13 +2,15 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from bidscope.plans import streams as S
-from bidscope.streaming.reports import start_location_report
+from bidscope.streaming.reports import start_location_report, start_order_pacing
 from bidscope.streaming.words import (
     read_batch_counts,
     read_latest_table,
+    read_line_stream,
     start_batch_word_counts,
     start_running_word_counts,
 )
@@ -70,7 +72,15 @@ def test_registered_running_counts(spark, sf001):
     assert_same(S.running_word_counts(spark, sf001), S.RUNNING_WORD_COUNTS_SQL, sf001)
 
 
-def test_streaming_location_report_resumes(spark, sf001, scratch):
+@pytest.mark.parametrize(
+    "start,schema,sql",
+    [
+        (start_location_report, S.REPORT_SCHEMA, S.STREAMING_LOCATION_REPORT_SQL),
+        (start_order_pacing, S.PACING_SCHEMA, S.ORDER_SPEND_PACING_SQL),
+    ],
+    ids=["location report", "order pacing"],
+)
+def test_reports_over_lines_resume(spark, sf001, scratch, start, schema, sql):
     parts = _split_table(spark, sf001, "bid_log_lines", S.LINES_SCHEMA, os.path.join(scratch, "parts"), 2)
     source = os.path.join(scratch, "source")
     os.makedirs(source)
@@ -79,10 +89,9 @@ def test_streaming_location_report_resumes(spark, sf001, scratch):
         for f in os.listdir(p):
             if f.endswith(".parquet"):
                 os.link(os.path.join(p, f), os.path.join(source, f"p{i}-{f}"))
-        q = start_location_report(_stream(spark, source, S.LINES_SCHEMA), ckpt, out, available_now=True)
+        q = start(_stream(spark, source, S.LINES_SCHEMA), ckpt, out, available_now=True)
         q.awaitTermination()
-    final = read_latest_table(spark, out, S.REPORT_SCHEMA)
-    assert_same(final, S.STREAMING_LOCATION_REPORT_SQL, sf001)
+    assert_same(read_latest_table(spark, out, schema), sql, sf001)
 
 
 def test_tokenize_edge_cases(spark):
@@ -103,3 +112,10 @@ def test_streams_read_tables_of_several_files(spark, sf0001, scratch):
         return sorted(tuple(row) for row in streams.running_word_counts(spark, folder).collect())
 
     assert counts(scratch) == counts(sf0001)
+
+
+def test_words_of_a_text_folder(spark, scratch):
+    spark.createDataFrame([("a b",), ("a",)], "value string").write.text(f"{scratch}/lines")
+    query = start_running_word_counts(read_line_stream(spark, "text", f"{scratch}/lines"), f"{scratch}/ckpt", f"{scratch}/out", available_now=True)
+    query.awaitTermination()
+    assert sorted(map(tuple, read_latest_table(spark, f"{scratch}/out", "word string, count bigint").collect())) == [("a", 2), ("b", 1)]
