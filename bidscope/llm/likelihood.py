@@ -1,9 +1,11 @@
 """Log-likelihood of texts under a subword language model, over all segmentations.
 
-The model draws the pieces of an existing subword vocabulary independently. A word can
-be cut into pieces in many ways; its probability is the sum over all of them, by a
-forward recursion in log space. The vocabulary's own scores are merge ranks rather than
-probabilities, so the pieces' probabilities are estimated from the training documents.
+The model draws words one after the other. A word can be cut into the pieces of an
+existing subword vocabulary in many ways; its probability is the sum over all of them, by
+a forward recursion in log space. Every word of the training documents is a piece of its
+own too, as likely as it is frequent, so the pieces mainly have to spell new words. The
+vocabulary's own scores are merge ranks rather than probabilities; the pieces'
+probabilities are estimated from the different words of the training documents.
 
 Word counts cover the whole corpus. Words that make up at least one in ``COMMON_WORDS``
 of all tokens, of which there can be no more than that, are scored where the texts are
@@ -63,9 +65,8 @@ def _count_pieces(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterato
     totals = np.zeros(model.get_piece_size(), np.int64)
     for batch in slices(batches):
         words = [word.decode("utf-8", "replace") for word in batch.column("word").to_pylist()]
-        pieces = model.encode(words, num_threads=1)
-        weights = np.repeat(batch.column("trained").to_numpy(), [len(own) for own in pieces])
-        np.add.at(totals, np.fromiter((piece for own in pieces for piece in own), np.int64, len(weights)), weights)
+        pieces = [piece for own in model.encode(words, num_threads=1) for piece in own]
+        totals += np.bincount(np.array(pieces, np.int64), minlength=len(totals))
     found = np.flatnonzero(totals)
     yield pa.record_batch([pa.array(found), pa.array(totals[found])], ["piece", "uses"])
 
@@ -73,8 +74,8 @@ def _count_pieces(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterato
 class PieceLattice:
     """Log-probabilities of words, summed over all ways to cut them into pieces."""
 
-    def __init__(self, scores: dict[str, float], byte_scores: list[float], end: float) -> None:
-        self.scores, self.byte_scores, self.end = scores, byte_scores, end
+    def __init__(self, scores: dict[str, float], byte_scores: list[float]) -> None:
+        self.scores, self.byte_scores = scores, byte_scores
         self.beginnings = {piece[:size] for piece in scores for size in range(1, len(piece) + 1)}
 
     def score(self, word: str) -> float:
@@ -105,10 +106,10 @@ class PieceLattice:
         return top + log(sum(exp(path - top) for path in into[-1]))
 
 
-def piece_lattice(vocabulary: str, uses: dict[int, int], texts: int) -> PieceLattice:
+def piece_lattice(vocabulary: str, uses: dict[int, int]) -> PieceLattice:
     """The lattice with each piece's share of all pieces used, every count raised by one."""
     model = SentencePieceProcessor(model_file=vocabulary)
-    total = log(sum(uses.values()) + texts + model.get_piece_size() + 1)
+    total = log(sum(uses.values()) + model.get_piece_size())
     scores, byte_scores = {}, [0.0] * 256
     for piece in range(model.get_piece_size()):
         score = log(uses.get(piece, 0) + 1) - total
@@ -116,13 +117,25 @@ def piece_lattice(vocabulary: str, uses: dict[int, int], texts: int) -> PieceLat
             byte_scores[int(model.id_to_piece(piece)[3:-1], 16)] = score
         elif not (model.is_control(piece) or model.is_unknown(piece) or model.is_unused(piece)):
             scores[model.id_to_piece(piece)] = score
-    return PieceLattice(scores, byte_scores, log(texts + 1) - total)
+    return PieceLattice(scores, byte_scores)
 
 
-def _score_words(batches: Iterator[pa.RecordBatch], lattice: PieceLattice) -> Iterator[pa.RecordBatch]:
+def word_scores(words: list[bytes], uses: np.ndarray, lattice: PieceLattice, tokens: int, different: int) -> np.ndarray:
+    """Natural logs of the words' probabilities, which sum to 1 over all possible words.
+
+    ``uses`` are the words' counts among the ``tokens`` training tokens, ``different`` of
+    which differ. A token is spelt in pieces as often as training met a new word.
+    """
+    new = log(different + 1)
+    spelt = np.array([0.0 if word == END else new + lattice.score(word.decode("utf-8", "replace")) for word in words])
+    with np.errstate(divide="ignore"):
+        return np.logaddexp(np.log(uses), spelt) - log(tokens + different + 2)
+
+
+def _score_words(batches: Iterator[pa.RecordBatch], lattice: PieceLattice, tokens: int, different: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = batch.column("word").to_pylist()
-        scores = [lattice.end if word == END else lattice.score(word.decode("utf-8", "replace")) for word in words]
+        scores = word_scores(words, batch.column("trained").to_numpy(), lattice, tokens, different)
         codes = np.fromiter(map(_word_code, words), np.uint64, len(words)).view(np.int64)
         yield pa.record_batch([pa.array(codes), batch.column("trained"), batch.column("seen"), pa.array(scores)], ["code", "trained", "seen", "piece_score"])
 
@@ -173,16 +186,13 @@ def text_likelihoods(documents: DataFrame, held_out: Column, vocabulary: str) ->
     )
     words = stored(counted, "word-counts")
     trained = F.col("trained")
-    ends = F.sum(F.when(F.col("word") == F.lit(END), trained))
-    tokens, different, seen, texts = (
-        value or 0 for value in words.agg(F.sum(trained), F.count_if(trained > 0), F.sum("seen"), ends).first()
-    )
+    tokens, different, seen = (value or 0 for value in words.agg(F.sum(trained), F.count_if(trained > 0), F.sum("seen")).first())
     pieces = words.where((trained > 0) & (F.col("word") != F.lit(END))).mapInArrow(partial(_count_pieces, vocabulary=vocabulary), "piece long, uses long")
     uses = {row.piece: row.uses for row in pieces.groupBy("piece").agg(F.sum("uses").alias("uses")).collect()}
-    lattice = piece_lattice(vocabulary, uses, texts)
+    lattice = piece_lattice(vocabulary, uses)
     total = F.log10(F.lit(float(tokens + different + 1)))
     scored = stored(
-        words.mapInArrow(partial(_score_words, lattice=lattice), "code long, trained long, seen long, piece_score double").select(
+        words.mapInArrow(partial(_score_words, lattice=lattice, tokens=tokens, different=different), "code long, trained long, seen long, piece_score double").select(
             "code",
             "seen",
             (F.col("trained") > 0).cast("long").alias("known"),

@@ -8,7 +8,7 @@ import random
 import re
 import zlib
 from collections import Counter
-from math import exp, log10
+from math import exp, log, log10
 
 import numpy as np
 import pytest
@@ -236,11 +236,21 @@ def test_mixing_reaches_the_targets(spark, odd):
 
 def test_lattice_sums_over_all_segmentations():
     scores = {"▁": -1.0, "▁a": -1.5, "a": -2.0, "b": -2.5, "ab": -3.0, "▁ab": -4.0}
-    lattice = likelihood.PieceLattice(scores, [-5.0] * 256, -1.0)
+    lattice = likelihood.PieceLattice(scores, [-5.0] * 256)
     assert exp(lattice.score("ab")) == pytest.approx(exp(-5.5) + exp(-4.0) + exp(-4.0) + exp(-4.0))
     assert lattice.score("é") == pytest.approx(-11.0)
 
 
+def test_word_probabilities_sum_to_one():
+    # Every word is a's: one, or more with an even chance each time.
+    lattice = likelihood.PieceLattice({"▁a": log(0.5), "a": log(0.5)}, [-50.0] * 256)
+    own = [b"a" * size for size in range(1, 60)]
+    uses = np.array([7, 0, 2, *[0] * 56, 3])
+    scores = likelihood.word_scores([*own, likelihood.END], uses, lattice, int(uses.sum()), 3)
+    assert np.exp(scores).sum() == pytest.approx(1.0)
+    assert scores[2] > scores[1] > scores[58]
+
+
 @pytest.mark.parametrize("common", [1_000_000, 3])
 def test_likelihoods_count_every_word(spark, odd, monkeypatch, common):
     monkeypatch.setattr(likelihood, "COMMON_WORDS", common)
