@@ -2,7 +2,7 @@
 
 Each notice is a template. A text is cut into overlapping windows as long as the
 template; windows that share a band of minwise tokens with it are candidates, and the
-share of the template's shingles in the window decides.
+share of the template's shingles in and right beside the window decides.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from bidscope.llm.text import SHINGLE_WORDS, mix, shingle_hashes, slices, utf8_t
 #: A notice a line: the licence's short name, a tab, the wording of five words or more.
 NOTICES = Path(__file__).with_name("licence_notices.txt")
 
-# A notice is reported where a window holds at least this share of its shingles.
+# A notice is reported where at least this share of its shingles stands.
 CONTAINMENT = 0.75
 
 # A window and a template of equal length with that containment have a Jaccard
@@ -105,10 +105,13 @@ class Templates:
                 known = np.isin(keys, np.fromiter(entries, np.uint64, len(entries)))
                 found = {(int(place), number) for band, place in np.argwhere(known) for number in entries[int(keys[band, place])]}
                 for place, number in found:
-                    inside = np.isin(self.shingles[number], shingles[place * step : place * step + size])
-                    if inside.mean() >= CONTAINMENT:
-                        start = first + place * step
-                        hits.append(Notice(self.names[number], float(inside.mean()), int(start), int(start + size + SHINGLE_WORDS - 1)))
+                    # The notice may start or end a little outside the window.
+                    start = max(0, (place - 1) * step)
+                    around = shingles[start : (place + 1) * step + size]
+                    share = float(np.isin(self.shingles[number], around).mean())
+                    if share >= CONTAINMENT:
+                        own = first + start + np.flatnonzero(np.isin(around, self.shingles[number]))
+                        hits.append(Notice(self.names[number], share, int(own[0]), int(own[-1] + SHINGLE_WORDS)))
         kept: list[Notice] = []
         for hit in sorted(hits, key=lambda hit: (-hit.containment, hit.start - hit.end, hit.start, hit.licence)):
             if all(hit.end <= own.start or hit.start >= own.end for own in kept):

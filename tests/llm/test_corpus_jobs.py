@@ -208,6 +208,15 @@ def test_licence_notices(spark, odd):
     assert licences.licence_notices(odd).collect() == []
 
 
+def test_licence_notices_are_whole_wherever_they_start():
+    notice = words(11, 60)
+    templates = licences.Templates([f"Own\t{' '.join(notice)}"])
+    for before in range(40):
+        text = [*words(12, before), *notice, *words(13, 50)]
+        (hit,) = templates.notices([word.encode() for word in text])
+        assert hit == ("Own", 1.0, before, before + len(notice))
+
+
 def test_benchmark_items_are_found_wherever_they_stand(spark, odd):
     items = {number: " ".join(words(100 + number, 30)) + ". " + " ".join(words(200 + number, 3)) for number in range(30)}
     filler = words(7, 997)
