@@ -1,11 +1,16 @@
 """Run one job over a folder of tables and print or store its result.
 
-    python -m bidscope <job> <tables folder> [--rows N] [--output FOLDER] [--set NAME=VALUE ...]
+    python -m bidscope <job> <tables folder> [--rows N] [--output FOLDER]
+        [--table NAME=PATH ...] [--set NAME=VALUE ...]
     python -m bidscope --list
 
 ``--set`` gives one of the job's own arguments, such as the day and the store:
 
     python -m bidscope daily_profiles /data/tables --set day=2026-06-07 --set store_root=/data/profiles
+
+``--table`` names a table that lies outside the folder, as Parquet or as lines of text:
+
+    python -m bidscope media_report /data/tables --table bid_log=/logs/2026-06-07 --table app_catalog_lines=text:/data/apps.txt
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ import inspect
 
 from bidscope.plans import approx, clicks, geo, identity, ingest, lookups, profiles, reports, streams
 from bidscope.session import build_session
+from bidscope.sources.tables import TableFolder
 
 _MODULES = (reports, ingest, lookups, geo, profiles, identity, streams, approx, clicks)
 
@@ -38,6 +44,7 @@ def main(arguments: list[str] | None = None) -> None:
     parser.add_argument("tables", nargs="?")
     parser.add_argument("--rows", type=int, default=20)
     parser.add_argument("--output", help="a new folder for the result as Parquet, instead of printing it")
+    parser.add_argument("--table", action="append", default=[], metavar="NAME=PATH", dest="elsewhere")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="settings")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(arguments)
@@ -52,7 +59,8 @@ def main(arguments: list[str] | None = None) -> None:
     if unknown:
         parser.error(f"{args.job} has no argument {', '.join(sorted(unknown))}")
 
-    result = available[args.job](build_session(), args.tables, **settings)
+    tables = TableFolder(args.tables, dict(place.partition("=")[::2] for place in args.elsewhere))
+    result = available[args.job](build_session(), tables, **settings)
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bidscope.plans import reference_sql as Q
 from bidscope.plans.ingest import INGEST_LOG_LINES_SQL
 from bidscope.session import run_dir
+from bidscope.sources.tables import table_source
 from bidscope.streaming.reports import start_location_report, start_order_pacing
 from bidscope.streaming.words import (
     read_batch_counts,
@@ -40,13 +41,14 @@ BATCH_BYTES_PER_CORE = 1 << 30
 
 
 def _table_stream(spark: SparkSession, tables: str, name: str, schema: str) -> DataFrame:
-    """The lines of all files of one Parquet table, be it a single file or a folder.
+    """The lines of all files of one table, be it a single file or a folder.
 
     A stream takes folders only, and a pattern stands for either: it matches the one
     name it spells.
     """
-    path = f"{tables.rstrip('/')}/{name}.parque[t]"
-    return read_line_stream(spark, "parquet", path, schema=schema, maxBytesPerTrigger=_cores(spark) * BATCH_BYTES_PER_CORE)
+    source, path = table_source(tables, name)
+    own = {"schema": schema} if source == "parquet" else {}
+    return read_line_stream(spark, source, f"{path[:-1]}[{path[-1]}]", maxBytesPerTrigger=_cores(spark) * BATCH_BYTES_PER_CORE, **own)
 
 
 def batch_word_counts(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:

@@ -14,9 +14,10 @@ from bidscope.operators import funnel as FN
 from bidscope.operators import geo as G
 from bidscope.operators import identity as ID
 from bidscope.operators import tags as TG
-from bidscope.operators.dimensions import with_media_name
+from bidscope.operators.dimensions import device_class, inferred_os, with_media_name
 from bidscope.operators.ids import with_all_ids, with_primary_id
 from bidscope.operators.ingest import parse_log, rejected_lines
+from bidscope.operators.profiles import history_rollup, pack_profiles
 from bidscope.operators.reports import report_lines
 from bidscope.sources.log import normalize_log
 from bidscope.sources.lookups import app_dictionary
@@ -190,6 +191,24 @@ def test_media_names(spark):
     assert got == {"1": "Known", "2": "0", "3": "其他", "4": "Named"}
 
 
+def test_device_class_and_operating_system(spark):
+    cases = [
+        (1, "a1", "m1", "手机", "Android"), (2, "a", "m1", "平板", "IOS"), (3, "", "m", "其他", "其他"), (0, None, None, "其他", "其他"),
+        (-1, None, "m1", "其他", "IOS"),
+    ]
+    rows = spark.createDataFrame([case[:3] for case in cases], "devicetype int, androidid string, mac string")
+    assert [tuple(row) for row in rows.select(device_class(), inferred_os()).collect()] == [case[3:] for case in cases]
+
+
+def test_profiles_are_packed_by_tag_and_unpacked(spark):
+    rows = [("u", "ZP北京", 2), ("u", "APPb", 10), ("u", "APPB", 1), ("u", "中", 3), ("v", "LC01", 1)]
+    packed = pack_profiles(spark.createDataFrame(rows, "user_id string, tag string, weight long"))
+    assert {row.user_id: row.tags for row in packed.collect()} == {"u": "APPB,1,APPb,10,ZP北京,2,中,3", "v": "LC01,1"}
+    days = [("u", "d1", "a,1,b,2"), ("u", "d2", "a,5,b"), ("u", "d3", ""), ("v", "d1", "a,x,b,-1")]
+    sums = history_rollup(spark.createDataFrame(days, "user_id string, day string, tags string"))
+    assert {tuple(row) for row in sums.collect()} == {("u", "a", 6, 2), ("u", "b", 2, 1), ("v", "b", -1, 1)}
+
+
 def test_app_dictionary_dialects(spark):
     lines = spark.createDataFrame(
         [
