@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidscope.llm import contamination, licences, likelihood, mixing, near_duplicates, personal_data, quality, toxicity
+from bidscope.llm import contamination, host_trust, licences, likelihood, mixing, near_duplicates, personal_data, quality, toxicity
 from bidscope.llm.token_store import read_token_store, write_token_store
 from bidscope.session import run_dir
 from bidscope.sources.tables import read_table
@@ -80,6 +80,11 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_report(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict on every web page, by its address and the links in the pages."""
+    return host_trust.page_verdicts(read_table(spark, folder, "pages"))
+
+
 def licence_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents."""
     return licences.licence_notices(read_table(spark, folder, "documents"))
