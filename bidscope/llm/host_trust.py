@@ -34,7 +34,9 @@ RULES = (
 )
 
 DAMPING = 0.85
-STEPS = 12
+
+# Ranks count as final when a step adds no more than this share to any host's rank.
+TOLERANCE = 1e-4
 
 # A host is blocked when distrust makes up more than this share of its standing.
 BLOCK_SHARE = 0.5
@@ -72,27 +74,33 @@ def host_links(pages: DataFrame) -> DataFrame:
     return found.where("src <> '' and dst <> '' and src <> dst").groupBy("src", "dst").agg(F.count("*").alias("links"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """Personalised PageRank: ``(host, rank)`` for every host that ``seeds`` reach.
 
-    ``links`` is ``(src, dst, links)``, ``seeds`` is ``(host, weight)``. Every step
-    leaves a share of 1 - ``damping`` to the seeds, by their weight. Hosts without links
-    pass nothing on. Without seeds the result is empty.
+    ``links`` is ``(src, dst, links)``, ``seeds`` is ``(host, weight)``. The seeds have a
+    share of 1 - ``damping``, by their weight; every step passes on what the one before
+    it added. A host that is reached for the first time gains its whole rank, so the
+    steps go on to the end of every chain of links. Hosts without links pass nothing on.
+    Without seeds the result is empty.
     """
     total = seeds.agg(F.sum("weight")).first()[0]
     if not total:
         return seeds.select("host", F.col("weight").cast("double").alias("rank")).limit(0)
     shares = links.groupBy("src").agg(F.sum("links").alias("all"))
     moves = stored(links.join(shares, "src").select("src", "dst", (damping * F.col("links") / F.col("all")).alias("share")), "host-moves")
-    start = stored(seeds.select("host", (F.col("weight") / total).alias("rank")), "host-seeds")
-    rank = start
-    home = start.select("host", ((1 - damping) * F.col("rank")).alias("rank"))
-    for step in range(1, steps + 1):
-        moved = rank.join(moves, rank.host == moves.src).select(F.col("dst").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
-        rank = moved.unionByName(home).groupBy("host").agg(F.sum("rank").alias("rank"))
-        if step % 4 == 0 or step == steps:
-            rank = stored(rank, "host-ranks")
-    return rank
+    home = (1 - damping) * F.col("weight") / total
+    ranks = stored(seeds.select("host", home.alias("rank"), home.alias("gain")), "host-seeds")
+    gained = 1.0
+    while gained > tolerance:
+        for _ in range(4):
+            gain = F.col("gain") * F.col("share")
+            # A gain too small for a double is none.
+            moved = ranks.join(moves, ranks.host == moves.src).select(F.col("dst").alias("host"), gain.alias("rank"), gain.alias("gain")).where("gain > 0")
+            before = ranks.select("host", "rank", F.lit(0.0).alias("gain"))
+            ranks = moved.unionByName(before).groupBy("host").agg(F.sum("rank").alias("rank"), F.sum("gain").alias("gain"))
+        ranks = stored(ranks, "host-ranks")
+        gained = ranks.agg(F.max(F.col("gain") / F.col("rank"))).first()[0]
+    return ranks.select("host", "rank")
 
 
 def page_verdicts(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -199,6 +199,20 @@ def test_trust_spreads_over_links(spark):
     assert host_trust.page_verdicts(pages.limit(0)).collect() == []
 
 
+def test_trust_reaches_the_end_of_long_chains(spark):
+    hosts = [*(f"h{number}.net" for number in range(30)), "bad.com"]
+    rows = [(f"http://{host}/de/", f'<a href="http://{after}/">x</a>') for host, after in zip(hosts, [*hosts[1:], "bad.com"], strict=True)]
+    pages = spark.createDataFrame([(number, *row) for number, row in enumerate(rows)], "page_id long, url string, html string")
+    assert host_trust.page_verdicts(pages).where("verdict = 'block'").count() == len(hosts)
+
+
+def test_ranks_are_the_settled_ones(spark):
+    links = spark.createDataFrame([("a", "b", 1), ("b", "a", 3), ("b", "c", 1)], "src string, dst string, links long")
+    ranks = {row.host: row.rank for row in host_trust.spread(links, spark.createDataFrame([("a", 2)], "host string, weight long")).collect()}
+    a = 0.15 / (1 - 0.85**2 * 0.75)
+    assert ranks == pytest.approx({"a": a, "b": 0.85 * a, "c": 0.85**2 * a / 4}, rel=1e-3)
+
+
 def test_licence_notices(spark, odd):
     filler = " ".join(words(3, 500))
     changed = "this program is free software: you may redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
