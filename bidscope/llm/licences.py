@@ -2,7 +2,8 @@
 
 Each notice is a template. A text is cut into overlapping windows as long as the
 template; windows that share a band of minwise tokens with it are candidates, and the
-share of the template's shingles in and right beside the window decides.
+share of the template's shingles in and right beside the window decides. Notices too short
+for a shingle are found word for word.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from bidscope.llm.text import SHINGLE_WORDS, mix, shingle_hashes, slices, utf8_texts, word_hashes
 
-#: A notice a line: the licence's short name, a tab, the wording of five words or more.
+#: A notice a line: the licence's short name, a tab, the wording.
 NOTICES = Path(__file__).with_name("licence_notices.txt")
 
 # A notice is reported where at least this share of its shingles stands.
@@ -76,7 +77,12 @@ class Templates:
         self.shingles = [shingle_hashes(word_hashes(words)) for words in worded]
         self.longest = max(map(len, self.shingles), default=0)
         self.index: dict[int, dict[int, set[int]]] = {}
+        # Notices with fewer words than a shingle, by their number of words and their hash.
+        self.short: dict[int, dict[int, int]] = {}
         for number, shingles in enumerate(self.shingles):
+            if len(worded[number]) < SHINGLE_WORDS:
+                self.short.setdefault(len(worded[number]), {}).update((key, number) for key in shingles.tolist())
+                continue
             entries = self.index.setdefault(len(shingles), {})
             for key in window_bands(shingles, len(shingles))[:, 0].tolist():
                 entries.setdefault(key, set()).add(number)
@@ -94,7 +100,8 @@ class Templates:
         return [(max(0, part[0] - self.longest), min(count, part[-1] + self.longest + 1)) for part in np.split(hits, breaks)]
 
     def notices(self, words: list[bytes]) -> list[Notice]:
-        """The notices in a text, by place; where several overlap, the fullest counts."""
+        """The notices in a text, by place; where several overlap, the fullest counts, and
+        one with fewer words than a shingle only if no other does."""
         codes = np.fromiter(map(self.codes.get, words, repeat(0)), np.uint64, len(words))
         hits = []
         for first, end in self._regions(codes):
@@ -112,8 +119,12 @@ class Templates:
                     if share >= CONTAINMENT:
                         own = first + start + np.flatnonzero(np.isin(around, self.shingles[number]))
                         hits.append(Notice(self.names[number], share, int(own[0]), int(own[-1] + SHINGLE_WORDS)))
+        for size, entries in self.short.items():
+            runs = shingle_hashes(codes, size)
+            for start in np.flatnonzero(np.isin(runs, np.fromiter(entries, np.uint64, len(entries)))).tolist():
+                hits.append(Notice(self.names[entries[int(runs[start])]], 1.0, start, start + size))
         kept: list[Notice] = []
-        for hit in sorted(hits, key=lambda hit: (-hit.containment, hit.start - hit.end, hit.start, hit.licence)):
+        for hit in sorted(hits, key=lambda hit: (hit.end - hit.start < SHINGLE_WORDS, -hit.containment, hit.start - hit.end, hit.start, hit.licence)):
             if all(hit.end <= own.start or hit.start >= own.end for own in kept):
                 kept.append(hit)
         return sorted(kept, key=lambda hit: hit.start)

@@ -222,6 +222,16 @@ def test_licence_notices(spark, odd):
     assert licences.licence_notices(odd).collect() == []
 
 
+def test_short_licence_notices():
+    templates = licences.Templates(licences.NOTICES.read_text("utf-8").splitlines())
+    long = "All rights reserved. No part of this book may be reproduced, distributed, or transmitted in any form or by any means without the prior written permission of the publisher."
+    for text, expected in [
+        ("All rights reserved.", [("Proprietary", 0, 3)]), ("Made by Ann. All Rights Reserved. Enjoy", [("Proprietary", 3, 6)]), ("all rights are reserved", []),
+        (long, [("Proprietary", 0, len(long.split()))]),
+    ]:
+        assert [(hit.licence, hit.start, hit.end) for hit in templates.notices(licences.plain_words(text.encode()))] == expected
+
+
 def test_licence_notices_are_whole_wherever_they_start():
     notice = words(11, 60)
     templates = licences.Templates([f"Own\t{' '.join(notice)}"])
