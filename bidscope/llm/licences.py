@@ -8,6 +8,7 @@ for a shingle are found word for word.
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 from functools import partial
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from bidscope.llm.text import SHINGLE_WORDS, mix, shingle_hashes, slices, utf8_texts, word_hashes
 
 #: A notice a line: the licence's short name, a tab, the wording.
+#: Words in [[ ]] tell the licence from its other versions and must stand in the text.
 NOTICES = Path(__file__).with_name("licence_notices.txt")
 
 # A notice is reported where at least this share of its shingles stands.
@@ -38,6 +40,8 @@ _PLAIN = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(), (string.ascii_lowercase + " " * len(string.punctuation)).encode()
 )
 
+_TELLING = re.compile(r"\[\[(.*?)\]\]")
+
 FOUND = "doc_id long, licence string, containment double, start_word long, notice string"
 
 
@@ -71,6 +75,7 @@ class Templates:
         rows = [line.split("\t", 1) for line in lines if line.strip()]
         self.names = [name for name, _ in rows]
         worded = [plain_words(wording.encode()) for _, wording in rows]
+        self.telling = [[b" %b " % b" ".join(plain_words(part.encode())) for part in _TELLING.findall(wording)] for _, wording in rows]
         vocabulary = sorted({word for words in worded for word in words})
         # Words that no notice has share the code 0: shingles with them match nothing.
         self.codes = dict(zip(vocabulary, word_hashes(vocabulary).tolist(), strict=True))
@@ -118,7 +123,10 @@ class Templates:
                     share = float(np.isin(self.shingles[number], around).mean())
                     if share >= CONTAINMENT:
                         own = first + start + np.flatnonzero(np.isin(around, self.shingles[number]))
-                        hits.append(Notice(self.names[number], share, int(own[0]), int(own[-1] + SHINGLE_WORDS)))
+                        hit = Notice(self.names[number], share, int(own[0]), int(own[-1] + SHINGLE_WORDS))
+                        wording = b" %b " % b" ".join(words[hit.start : hit.end])
+                        if all(part in wording for part in self.telling[number]):
+                            hits.append(hit)
         for size, entries in self.short.items():
             runs = shingle_hashes(codes, size)
             for start in np.flatnonzero(np.isin(runs, np.fromiter(entries, np.uint64, len(entries)))).tolist():

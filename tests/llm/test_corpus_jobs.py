@@ -232,6 +232,26 @@ def test_short_licence_notices():
         assert [(hit.licence, hit.start, hit.end) for hit in templates.notices(licences.plain_words(text.encode()))] == expected
 
 
+@pytest.mark.parametrize(
+    ("name", "version", "licence"),
+    [
+        ("General", "2", "GPL-2.0"), ("General", "3", "GPL-3.0"), ("Affero General", "3", "AGPL-3.0"), ("Lesser General", "2.1", "LGPL-2.1"),
+        ("Lesser General", "3", "LGPL-3.0"), ("General", "9", None),
+    ],
+)
+def test_licence_versions_are_told_apart(name, version, licence):
+    templates = licences.Templates(licences.NOTICES.read_text("utf-8").splitlines())
+    kind = "library" if "Lesser" in name else "program"
+    texts = [
+        f"This {kind} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the "
+        f"Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+    ]
+    if name == "General":
+        texts += [f"This work is licensed under the GNU General Public License, version {version}.", f"This work is licensed under the GNU General Public License v{version}."]
+    for text in texts:
+        assert [hit.licence for hit in templates.notices(licences.plain_words(text.encode()))] == ([licence] if licence else [])
+
+
 def test_licence_notices_are_whole_wherever_they_start():
     notice = words(11, 60)
     templates = licences.Templates([f"Own\t{' '.join(notice)}"])
