@@ -52,9 +52,13 @@ _WORDS = re.compile(r"\w+")
 
 
 def word_features(text: str) -> set[str]:
-    """The distinct words of a text, and the beginnings that inflected forms share."""
+    """The distinct words of a text, and the beginnings that inflected forms share.
+
+    Identity words have no beginnings: these would carry a group's weight past the swaps.
+    """
     words = set(_WORDS.findall(text.lower()))
-    return words.union(*({word[:size] + "*" for word in words if len(word) > size} for size in BEGINNINGS))
+    others = words - _GROUP_OF.keys()
+    return words.union(*({word[:size] + "*" for word in others if len(word) > size} for size in BEGINNINGS))
 
 
 def _explode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -159,6 +159,19 @@ def test_toxicity_learns_insults_and_not_groups(spark, odd):
     assert toxicity.train_toxicity(odd.limit(0), spark.createDataFrame([], "doc_id long, toxic int")) == {"": 0.0}
 
 
+def test_groups_score_alike_where_insults_explain_part_of_the_labels(spark):
+    source, rows, labels = random.Random(9), [], []
+    for doc in range(2000):
+        toxic = doc % 4 == 0
+        extra = ["zounder"] * (toxic and source.random() < 0.6) + ["muslim"] * (source.random() < (0.6 if toxic else 0.05))
+        rows.append((doc, " ".join([*source.sample(words(2, 300), 20), *extra])))
+        labels.append((doc, int(toxic)))
+    weights = toxicity.train_toxicity(documents(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    tests = documents(spark, [(0, "a muslim baker"), (1, "a christian baker"), (2, "you zounder")])
+    score = {row.doc_id: row.score for row in toxicity.toxicity_scores(tests, weights).collect()}
+    assert abs(score[0] - score[1]) < 0.05 and score[0] < toxicity.REJECT_SCORE < score[2]
+
+
 def test_text_measures():
     text = "a b c x a b c\nsame line\nsame line\n \n#1 *"
     assert quality.text_measures(text) == (13, 26, 2, 4, 1, 6)
