@@ -1,7 +1,8 @@
 """Benchmark items in training text, found with an inverted index of the items.
 
 Every passage of every document is a BM25 query against the index. Scores are shares of
-what an item scores against its own text, so one threshold serves all items. The index
+what an item scores against its own text. An item's threshold is the least score of a
+passage that repeats enough of its question and answer. The index
 keeps the largest impact of each word in each block of items; a block whose sum of these
 cannot reach the threshold is skipped, as in block-max WAND, and nothing above the
 threshold is missed. What is retrieved counts only if the passage also repeats the
@@ -24,9 +25,6 @@ from bidscope.llm.text import SHINGLE_WORDS, lower_words, shingle_hashes, slices
 
 K1, B = 1.2, 0.75
 
-# Score, relative to the item's own, from which a passage is looked at.
-LEAST_SCORE = 0.6
-
 # Shares of the five-word shingles of the question, and of the words of the answer, that
 # the passage must repeat.
 QUESTION_OVERLAP = 0.75
@@ -52,6 +50,26 @@ def split_item(text: bytes) -> tuple[bytes, bytes]:
     return (match[1], match[2]) if match and len(match[1].split()) >= SHINGLE_WORDS else (text, b"")
 
 
+def least_score(impacts: np.ndarray, question: np.ndarray, answer: np.ndarray) -> float:
+    """No passage with the required overlaps scores less.
+
+    ``impacts`` are those of the item by word number, ``question`` and ``answer`` its words.
+    """
+    size = min(SHINGLE_WORDS, len(question))
+    shingles = np.lib.stride_tricks.sliding_window_view(question, size)
+    shingles = np.unique(shingles, axis=0)
+    # A question word is missing only if all shingles with it are, and each has few words.
+    room = size * int((1 - QUESTION_OVERLAP) * len(shingles))
+    asked, uses = np.unique(np.concatenate([np.unique(shingle) for shingle in shingles]), return_counts=True)
+    order = np.argsort(-impacts[asked] / uses)
+    before = np.cumsum(uses[order]) - uses[order]
+    missing = (impacts[asked][order] * np.clip((room - before) / uses[order], 0, 1)).sum()
+    others = np.sort(impacts[np.setdiff1d(answer, asked)])[::-1]
+    missing += others[: int((1 - ANSWER_OVERLAP) * len(answer))].sum()
+    # The impacts are rounded to single precision.
+    return float(1 - missing - 1e-4)
+
+
 class ItemIndex:
     """An impact-ordered inverted index of benchmark items."""
 
@@ -76,12 +94,15 @@ class ItemIndex:
         self.impacts = (self.impacts / np.maximum(self.impacts.sum(axis=0), 1e-9)).astype(np.float32)
         self.block_max = self.impacts.reshape(len(vocabulary) + 1, blocks, BLOCK_ITEMS).max(axis=2)
         self.questions, self.sizes, self.answers = [], [], []
-        for _, text, _ in worded:
+        self.least = np.full(self.impacts.shape[1], np.inf)
+        for place, (_, text, _) in enumerate(worded):
             question, answer = split_item(text)
             asked = lower_words(question)
             self.questions.append(np.unique(shingle_hashes(word_hashes(asked))))
             self.sizes.append(min(SHINGLE_WORDS, len(asked)))
             self.answers.append(np.unique([self.numbers[word] for word in lower_words(answer)]).astype(np.int64))
+            self.least[place] = least_score(self.impacts[:, place], np.array([self.numbers[word] for word in asked]), self.answers[-1])
+        self.block_least = self.least.reshape(blocks, BLOCK_ITEMS).min(axis=1)
 
     def search(self, text: bytes) -> list[tuple[int, float, float, float, int]]:
         """(item number, score, question overlap, answer overlap, first word) of the best
@@ -98,18 +119,18 @@ class ItemIndex:
         bounds = halves[: len(starts)].copy()
         bounds[: len(halves) - 1] += halves[1 : len(starts) + 1]
         best: dict[int, tuple[float, float, float, int]] = {}
-        reached = bounds >= LEAST_SCORE
+        reached = bounds >= self.block_least
         for place in np.flatnonzero(reached.any(axis=1)):
             start = int(starts[place])
             passage = codes[start : start + self.window]
             terms = np.unique(passage)
             # Repeated words counted more than once above; now each counts once.
             blocks = np.flatnonzero(reached[place])
-            blocks = blocks[self.block_max[np.ix_(terms, blocks)].sum(axis=0) >= LEAST_SCORE]
+            blocks = blocks[self.block_max[np.ix_(terms, blocks)].sum(axis=0) >= self.block_least[blocks]]
             for block in blocks:
                 first = int(block) * BLOCK_ITEMS
                 scores = self.impacts[terms, first : first + BLOCK_ITEMS].sum(axis=0)
-                for number in np.flatnonzero(scores >= LEAST_SCORE) + first:
+                for number in np.flatnonzero(scores >= self.least[first : first + BLOCK_ITEMS]) + first:
                     if number >= len(self.items):
                         continue
                     repeated = shingle_hashes(self.hashes[passage], self.sizes[number])

@@ -287,6 +287,13 @@ def test_benchmark_items_are_found_wherever_they_stand(spark, odd):
     assert contamination.without_contaminated(odd, benchmark.limit(0)).count() == len(ODD)
 
 
+def test_partly_changed_answers_are_found():
+    question, answer = [f"q{number}" for number in range(6)], [f"a{number}" for number in range(30)]
+    index = contamination.ItemIndex([(1, f"{' '.join(question)}? {' '.join(answer)}")])
+    assert [found[0] for found in index.search(f"{' '.join(question)}? {' '.join(answer[:15])}".encode())] == [0]
+    assert index.search(f"{' '.join(question)}? {' '.join(answer[:14])}".encode()) == []
+
+
 def test_mixing_reaches_the_targets(spark, odd):
     rows = [(doc, " ".join(random.Random(doc).sample(words(50 if doc % 4 else 60, 60), 30)), "aa" if doc % 4 else "bb") for doc in range(800)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
