@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidscope.llm import contamination, host_trust, licences, likelihood, mixing, near_duplicates, personal_data, quality, toxicity
+from bidscope.llm import contamination, exact_copies, host_trust, licences, likelihood, mixing, near_duplicates, personal_data, quality, toxicity
 from bidscope.llm.token_store import read_token_store, write_token_store
 from bidscope.session import run_dir
 from bidscope.sources.tables import read_table
@@ -105,3 +105,8 @@ def document_likelihoods(spark: SparkSession, folder: str, vocabulary: str | Non
     return likelihood.text_likelihoods(
         read_table(spark, folder, "documents"), id_remainder(7) == 2, vocabulary or tokenizer_file("piece_bpe_32k.model")
     )
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document and the one that stays."""
+    return exact_copies.exact_copies(read_table(spark, folder, "documents"))
