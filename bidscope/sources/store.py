@@ -150,6 +150,35 @@ class DayPartitionedStore:
         _rename(self.spark, staging, f"{self._day_dir(day)}/version={run}")
 
 
+class SummaryStore:
+    """Summaries of each day, kept to answer questions over any span of days.
+
+    Each write is a version (``<root>/version=<V>/day=<D>``) that appears in one step and
+    replaces the days it holds.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def write(self, summaries: DataFrame) -> None:
+        """Store ``summaries``, which have a ``day`` besides the columns of the schema."""
+        run = _new_id()
+        staging = f"{self.root}/_staging/{run}"
+        summaries.write.mode("errorifexists").partitionBy("day").parquet(staging)
+        _rename(self.spark, staging, f"{self.root}/version={run}")
+
+    def read(self, first: str, last: str) -> DataFrame:
+        """The summaries of the days from ``first`` to ``last``, compared as text."""
+        latest = {}
+        for version in sorted(name for name in _children(self.spark, self.root) if name.startswith("version=")):
+            for name in _children(self.spark, f"{self.root}/{version}"):
+                latest[unquote(name.removeprefix("day="))] = f"{self.root}/{version}/{name}"
+        folders = [folder for day, folder in latest.items() if first <= day <= last]
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
+
+
 def upsert_rows(old: DataFrame, new: DataFrame, key: str = "user_id") -> DataFrame:
     """``old`` rows whose key is absent from ``new``, then every ``new`` row."""
     cols = new.columns
