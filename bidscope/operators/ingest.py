@@ -40,10 +40,10 @@ def typed_columns(fields: Column) -> list[Column]:
     return out
 
 
-def parse_log(lines: DataFrame) -> DataFrame:
-    """Kept lines of ``lines`` (a ``value`` column) as typed log rows."""
-    split = lines.select(_fields().alias("f"), "value").where(_kept(F.col("f")))
-    return split.select(*typed_columns(F.col("f")))
+def parse_log(lines: DataFrame, *also: str) -> DataFrame:
+    """Kept lines of ``lines`` (a ``value`` column) as typed log rows, with the columns ``also``."""
+    split = lines.select(_fields().alias("f"), "value", *also).where(_kept(F.col("f")))
+    return split.select(*typed_columns(F.col("f")), *also)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

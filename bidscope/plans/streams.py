@@ -8,11 +8,15 @@ trigger against a socket, text folder or topic.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from bidscope.layout import LOG_COLUMNS, LOG_SCHEMA
 from bidscope.plans import reference_sql as Q
 from bidscope.plans.ingest import INGEST_LOG_LINES_SQL
 from bidscope.session import run_dir
+from bidscope.sources.log import normalize_log
 from bidscope.sources.tables import table_source
+from bidscope.streaming.clicks import read_cap_alerts, read_click_attribution, start_cap_alerts, start_click_attribution
 from bidscope.streaming.reports import start_location_report, start_order_pacing
 from bidscope.streaming.words import (
     read_batch_counts,
@@ -51,6 +55,12 @@ def _table_stream(spark: SparkSession, tables: str, name: str, schema: str) -> D
     return read_line_stream(spark, source, f"{path[:-1]}[{path[-1]}]", maxBytesPerTrigger=_cores(spark) * BATCH_BYTES_PER_CORE, **own)
 
 
+def _row_stream(spark: SparkSession, tables: str, name: str, schema: str | StructType) -> DataFrame:
+    """The rows of all files of one Parquet table, with all their columns."""
+    _, path = table_source(tables, name)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", _cores(spark) * BATCH_BYTES_PER_CORE).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def batch_word_counts(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Per-batch word counts of the ``text_feed`` stream."""
     work = work or run_dir(spark, "batch_word_counts")
@@ -93,6 +103,33 @@ def order_spend_pacing(spark: SparkSession, tables: str, work: str | None = None
     return read_latest_table(spark, f"{work}/out", PACING_SCHEMA)
 
 
+def live_click_attribution(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+    """The impression that earned each click, kept current over the ``bid_log_lines`` stream."""
+    work = work or run_dir(spark, "live_click_attribution")
+    lines = _row_stream(spark, tables, "bid_log_lines", LINES_SCHEMA)
+    query = start_click_attribution(lines, f"{work}/checkpoint", f"{work}/out", available_now=True, state_partitions=_cores(spark))
+    query.awaitTermination()
+    return read_click_attribution(spark, f"{work}/out")
+
+
+def frequency_cap_alerts(spark: SparkSession, tables: str, cap: int = 2, work: str | None = None) -> DataFrame:
+    """Users who saw more than ``cap`` ads in a day, reported over the stream of ``bid_log``."""
+    work = work or run_dir(spark, "frequency_cap_alerts")
+    log = normalize_log(_row_stream(spark, tables, "bid_log", LOG_SCHEMA))
+    query = start_cap_alerts(log, f"{work}/checkpoint", f"{work}/out", int(cap), available_now=True, state_partitions=_cores(spark))
+    query.awaitTermination()
+    return read_cap_alerts(spark, f"{work}/out")
+
+
+def _field(name: str) -> str:
+    return f"f[{[column for column, _ in LOG_COLUMNS].index(name) + 1}]"
+
+
+def _int_field(name: str) -> str:
+    """A field as a whole number; 0 if it is none."""
+    return f"CASE WHEN regexp_full_match({_field(name)}, '[+-]?[0-9]+') THEN coalesce(TRY_CAST({_field(name)} AS INTEGER), 0) ELSE 0 END"
+
+
 RUNNING_WORD_COUNTS_SQL = """
 WITH t AS (SELECT regexp_replace(value, ' +$', '') AS v, value FROM text_feed),
 tokens AS (
@@ -120,3 +157,31 @@ FROM hours h JOIN hours earlier
   ON h.adorderid = earlier.adorderid AND substr(h.hour, 1, 10) = substr(earlier.hour, 1, 10) AND earlier.hour <= h.hour
 GROUP BY 1, 2
 """
+
+LIVE_CLICK_ATTRIBUTION_SQL = f"""
+WITH lines AS (SELECT line_no, string_split(value, ',') AS f FROM bid_log_lines WHERE length(value) >= 85),
+events AS (
+  SELECT line_no, f[1] AS sessionid, {_int_field('adorderid')} AS adorderid, {_int_field('adcreativeid')} AS adcreativeid,
+    {_int_field('requestmode')} AS requestmode,
+    CASE WHEN regexp_full_match({_field('requestdate')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+      THEN TRY_CAST({_field('requestdate')} AS TIMESTAMP) END AS moment
+  FROM lines WHERE len(f) >= 85 AND {_int_field('iseffective')} = 1
+)
+SELECT c.line_no AS click_line, i.line_no AS impression_line, i.adorderid AS order_id, i.adcreativeid AS creative_id,
+  date_diff('second', i.moment, c.moment) AS wait_seconds
+FROM events c LEFT JOIN events i
+  ON i.requestmode = 2 AND i.sessionid = c.sessionid AND i.moment BETWEEN c.moment - INTERVAL 3 DAY AND c.moment
+WHERE c.requestmode = 3
+QUALIFY row_number() OVER (PARTITION BY c.line_no ORDER BY i.moment DESC NULLS LAST, i.line_no) = 1
+"""
+
+FREQUENCY_CAP_ALERTS_SQL = f"""
+WITH {Q.normalized_log()},
+{Q.identified_cte()},
+shown AS (
+  SELECT user_id, substr(requestdate, 1, 10) AS day, requestdate,
+    row_number() OVER (PARTITION BY user_id, substr(requestdate, 1, 10) ORDER BY requestdate) AS place
+  FROM ids WHERE requestmode = 2 AND iseffective = 1
+)
+SELECT user_id, day, min(requestdate) FILTER (place = 3) AS passed_at, count(*) AS impressions FROM shown GROUP BY 1, 2 HAVING count(*) > 2
+"""

@@ -52,6 +52,12 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Only for folders that the caller itself wrote in this run."""
+    fs, jpath, _ = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def _new_id() -> str:
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 

@@ -17,12 +17,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bidscope.functions.text import split_dropping_trailing
+from bidscope.sources.store import remove_folder
 
 BATCH_INTERVAL = "5 seconds"
 
+# Full tables that a stream leaves in its output, for readers that still use one.
+KEPT_TABLES = 5
+
 
 def tokenize(lines: DataFrame, column: str = "value") -> DataFrame:
     """One ``word`` row per token of each line."""
@@ -49,6 +53,24 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+def start_batches(
+    writer: DataStreamWriter, spark: SparkSession, available_now: bool, interval: str = BATCH_INTERVAL, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a stream whose state, if it is new, has ``state_partitions`` partitions.
+
+    The state partition count is read once, when the stream first starts, and kept in its
+    checkpoint; the session setting is restored right after the start.
+    """
+    if state_partitions is None:
+        return _trigger(writer, available_now, interval).start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return _trigger(writer, available_now, interval).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def batch_counts(batch: DataFrame, batch_id: int) -> DataFrame:
     """The word counts of one micro-batch, tagged with its id."""
     return tokenize(batch).groupBy("word").count().select(
@@ -103,37 +125,33 @@ def start_full_table_stream(
     """Run a streaming aggregation in complete mode, emitting the whole table each batch.
 
     The table is printed, or written to ``output/batch_id=<id>`` (the latest batch
-    folder holds the current totals). State lives in ``checkpoint``: stopping and
+    folder holds the current totals; of those written since the start, the last few stay).
+    State lives in ``checkpoint``: stopping and
     starting again with the same folder resumes the totals, losing and repeating
     nothing. ``finish`` derives what is emitted from the whole table, for steps that a
     stream itself cannot run, such as windows. ``state_partitions`` sets how many partitions hold the state when the
     stream first starts (by default the session's shuffle partition count).
     """
 
+    written: list[str] = []
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if finish is not None:
             batch = finish(batch)
         if output is None:
             batch.show(truncate=False)
-        else:
-            batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+            return
+        written.append(f"{output}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(written[-1])
+        if len(written) > KEPT_TABLES:
+            remove_folder(batch.sparkSession, written.pop(0))
 
     writer = (
         table.writeStream.outputMode("complete")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
     )
-    if state_partitions is None:
-        return _trigger(writer, available_now, interval).start()
-    # The state partition count is read once, when the stream first starts, and kept
-    # in its checkpoint; the session setting is restored right after the start.
-    conf = table.sparkSession.conf
-    previous = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return _trigger(writer, available_now, interval).start()
-    finally:
-        conf.set("spark.sql.shuffle.partitions", previous)
+    return start_batches(writer, table.sparkSession, available_now, interval, state_partitions)
 
 
 def start_running_word_counts(

@@ -5,7 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from bidscope.layout import LOG_COLUMNS, LOG_SCHEMA
 from bidscope.plans import streams as S
+from bidscope.sources.log import normalize_log
+from bidscope.streaming.clicks import read_cap_alerts, read_click_attribution, start_cap_alerts, start_click_attribution
 from bidscope.streaming.reports import start_location_report, start_order_pacing
 from bidscope.streaming.words import (
     read_batch_counts,
@@ -94,6 +97,65 @@ def test_reports_over_lines_resume(spark, sf001, scratch, start, schema, sql):
     assert_same(read_latest_table(spark, out, schema), sql, sf001)
 
 
+def _alerts(log, checkpoint, output, **options):
+    return start_cap_alerts(normalize_log(log), checkpoint, output, cap=2, **options)
+
+
+@pytest.mark.parametrize(
+    "table,schema,start,read,sql",
+    [
+        ("bid_log_lines", S.LINES_SCHEMA, start_click_attribution, read_click_attribution, S.LIVE_CLICK_ATTRIBUTION_SQL),
+        ("bid_log", LOG_SCHEMA, _alerts, read_cap_alerts, S.FREQUENCY_CAP_ALERTS_SQL),
+    ],
+    ids=["click attribution", "cap alerts"],
+)
+def test_clicks_and_caps_resume_in_any_order(spark, sf001, scratch, table, schema, start, read, sql):
+    os.makedirs(f"{scratch}/source")
+    rows = spark.read.parquet(f"{sf001}/{table}.parquet")
+    for part in range(3):
+        # Later parts hold earlier and later events alike.
+        rows.where(F.pmod(F.xxhash64(rows.columns[1]), F.lit(3)) == part).coalesce(2).write.parquet(f"{scratch}/part{part}")
+        for name in os.listdir(f"{scratch}/part{part}"):
+            if name.endswith(".parquet"):
+                os.link(f"{scratch}/part{part}/{name}", f"{scratch}/source/{part}-{name}")
+        start(_stream(spark, f"{scratch}/source", schema), f"{scratch}/ckpt", f"{scratch}/out", available_now=True).awaitTermination()
+    assert_same(read(spark, f"{scratch}/out"), sql, sf001)
+
+
+def test_registered_click_and_cap_streams(spark, sf0001):
+    assert_same(S.live_click_attribution(spark, sf0001), S.LIVE_CLICK_ATTRIBUTION_SQL, sf0001)
+    assert_same(S.frequency_cap_alerts(spark, sf0001), S.FREQUENCY_CAP_ALERTS_SQL, sf0001)
+
+
+def _line(mode, session, time, order=0):
+    """A raw log line, made up for the test."""
+    fields = {"requestmode": mode, "iseffective": 1, "sessionid": session, "requestdate": time, "adorderid": order}
+    return ",".join(str(fields.get(name, "0")) for name, _ in LOG_COLUMNS)
+
+
+def test_clicks_wait_for_late_impressions(spark, scratch):
+    batches = [
+        [(1, _line(3, "a", "2026-06-05 10:00:00")), (2, _line(3, "b", "2026-06-05 10:00:00")), (3, _line(3, "a", "no time"))],
+        [(9, _line(2, "a", "2026-06-05 09:00:00", 7)), (8, _line(2, "a", "2026-06-05 09:00:00", 6)), (7, _line(2, "b", "2026-06-02 09:59:59", 5))],
+        [(4, _line(2, "a", "2026-06-05 10:00:01", 4)), (5, _line(2, "b", "2026-06-02 10:00:00", 3))],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, S.LINES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+        start_click_attribution(_stream(spark, f"{scratch}/source", S.LINES_SCHEMA), f"{scratch}/ckpt", f"{scratch}/out", available_now=True).awaitTermination()
+    found = sorted(map(tuple, read_click_attribution(spark, f"{scratch}/out").collect()))
+    assert found == [(1, 8, 6, 0, 3600), (2, 5, 3, 0, 3 * 86400), (3, None, None, None, None)]
+
+
+def test_only_the_last_full_tables_stay(spark, scratch, monkeypatch):
+    monkeypatch.setattr("bidscope.streaming.words.KEPT_TABLES", 2)
+    for number in range(4):
+        spark.createDataFrame([(f"a{number} b",)], "value string").coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+    start_running_word_counts(_stream(spark, f"{scratch}/source", "value string"), f"{scratch}/ckpt", f"{scratch}/out", available_now=True).awaitTermination()
+    kept = [name for name in os.listdir(f"{scratch}/out") if name.startswith("batch_id=")]
+    assert len(kept) == 2
+    assert ("b", 4) in set(map(tuple, read_latest_table(spark, f"{scratch}/out", "word string, count bigint").collect()))
+
+
 def test_tokenize_edge_cases(spark):
     from bidscope.streaming.words import tokenize
 
