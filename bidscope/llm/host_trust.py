@@ -74,21 +74,22 @@ def host_links(pages: DataFrame) -> DataFrame:
     return found.where("src <> '' and dst <> '' and src <> dst").groupBy("src", "dst").agg(F.count("*").alias("links"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, total: float | None = None, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """Personalised PageRank: ``(host, rank)`` for every host that ``seeds`` reach.
 
     ``links`` is ``(src, dst, links)``, ``seeds`` is ``(host, weight)``. The seeds have a
-    share of 1 - ``damping``, by their weight; every step passes on what the one before
+    share of 1 - ``damping``, by their weight out of ``total`` (by default that of all
+    seeds; ranks of different seeds compare only under one total). Every step passes on what the one before
     it added. A host that is reached for the first time gains its whole rank, so the
     steps go on to the end of every chain of links. Hosts without links pass nothing on.
     Without seeds the result is empty.
     """
-    total = seeds.agg(F.sum("weight")).first()[0]
-    if not total:
+    own = seeds.agg(F.sum("weight")).first()[0]
+    if not own:
         return seeds.select("host", F.col("weight").cast("double").alias("rank")).limit(0)
     shares = links.groupBy("src").agg(F.sum("links").alias("all"))
     moves = stored(links.join(shares, "src").select("src", "dst", (damping * F.col("links") / F.col("all")).alias("share")), "host-moves")
-    home = (1 - damping) * F.col("weight") / total
+    home = (1 - damping) * F.col("weight") / (total or own)
     ranks = stored(seeds.select("host", home.alias("rank"), home.alias("gain")), "host-seeds")
     gained = 1.0
     while gained > tolerance:
@@ -116,8 +117,10 @@ def page_verdicts(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
     links = stored(host_links(judged), "host-links")
     seeds = stored(judged.where("host <> '' and rule is not null").groupBy("host", "rule_verdict").agg(F.count("*").alias("weight")), "host-votes")
     against = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "links")
-    trust = spread(links, seeds.where("rule_verdict = 'allow'").select("host", "weight"))
-    distrust = spread(against, seeds.where("rule_verdict = 'block'").select("host", "weight"))
+    # Each page counts alike, for or against its host.
+    votes = seeds.agg(F.sum("weight")).first()[0]
+    trust = spread(links, seeds.where("rule_verdict = 'allow'").select("host", "weight"), votes)
+    distrust = spread(against, seeds.where("rule_verdict = 'block'").select("host", "weight"), votes)
     standing = stored(
         trust.withColumnRenamed("rank", "good")
         .join(distrust.withColumnRenamed("rank", "bad"), "host", "full")
