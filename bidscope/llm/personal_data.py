@@ -77,7 +77,8 @@ def pattern_spans(text: str) -> list[Span]:
         return []
     found = list(_emails(text))
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             found.append(Span("ip", *match.span()))
     for match in _CARD.finditer(text):
         digits = _NOT_DIGIT.sub("", match[0])
