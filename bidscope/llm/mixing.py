@@ -98,7 +98,8 @@ def learn_domains(documents: DataFrame, labelled: DataFrame, domains: list[str],
     }
     chances = {}
     for own in domains:
-        weights = {name: uses.get((own, name), 0.0) + 1e-6 for name in domains}
+        # A domain without examples is never recognised, so no document is changed for its sake.
+        weights = {name: uses.get((own, name), 0.0) + 1e-6 if name in sizes else 0.0 for name in domains}
         chances[own] = {name: weight / sum(weights.values()) for name, weight in weights.items()}
     return DomainClassifier(lists, chances, {name: sizes.get(name, 0) / total for name in domains})
 
