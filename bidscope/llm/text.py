@@ -9,7 +9,10 @@ import pyarrow as pa
 import xxhash
 
 # A worker keeps the hashes of this many different words before it starts over.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 500_000
+
+# Longer words, in bytes, are rare and not kept.
+CACHED_LENGTH = 64
 
 # Rows taken from an Arrow batch at a time, so that a few long texts never pile up.
 SLICE_ROWS = 256
@@ -23,16 +26,26 @@ class WordHashes(dict):
     """64-bit hash of each word, remembered between texts."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = value
         return value
 
 
 _HASHES = WordHashes()
 
+# All word caches of this worker. Workers are used again by later tasks, also of other jobs.
+WORD_CACHES: list[dict] = [_HASHES]
+
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], cache: dict | None = None) -> Iterator[pa.RecordBatch]:
+    """Few rows at a time. Only ``cache`` outlives the task before: the others are emptied,
+    so that a worker never holds the words of two jobs."""
+    for other in WORD_CACHES:
+        if other is not cache:
+            other.clear()
     for batch in batches:
         for start in range(0, batch.num_rows, SLICE_ROWS):
             yield batch.slice(start, SLICE_ROWS)

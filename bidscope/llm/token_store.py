@@ -29,10 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bidscope.llm.text import mix, slices, texts
+from bidscope.llm.text import WORD_CACHES, mix, slices, texts
 
 # A worker keeps the ids of this many different words before it starts over.
 CACHED_WORDS = 1_000_000
+CACHED_LETTERS = 16_000_000
 
 KEYS_PER_BUCKET = 4
 
@@ -58,6 +59,8 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
         self.pieces: dict[str, bytes] = {}
+        self.letters = 0
+        WORD_CACHES.append(self.pieces)
         vocabulary = self.tokenizer.get_vocab()
         self.starts_with_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self.starts_with_space[[number for piece, number in vocabulary.items() if piece.startswith(SPACE)]] = True
@@ -85,9 +88,13 @@ class TextEncoder:
 
     def encode(self, batch: list[str]) -> list[bytes]:
         split = [None if _SPACE_IN_RUN.search(text) else text.split(" ") for text in batch]
-        if len(self.pieces) > CACHED_WORDS:
+        if len(self.pieces) > CACHED_WORDS or self.letters > CACHED_LETTERS:
             self.pieces.clear()
-        self._learn(list(set().union(*(words[1:] for words in split if words)).difference(self.pieces)))
+        if not self.pieces:
+            self.letters = 0
+        new = list(set().union(*(words[1:] for words in split if words)).difference(self.pieces))
+        self.letters += sum(map(len, new))
+        self._learn(new)
         heads = iter(self._pack([text if words is None else words[0] for text, words in zip(batch, split, strict=True)]))
         ids_of = self.pieces.__getitem__
         return [next(heads) + b"".join(map(ids_of, words[1:] if words else ())) for words in split]
@@ -209,7 +216,7 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str,
     keys: list[int | None] = []
     lengths: list[int] = []
     out = None
-    for batch in slices(batches):
+    for batch in slices(batches, own.pieces):
         if out is None:
             out = files.open_output_stream(f"{root}/_{name}")
         encoded = own.encode(texts(batch.column("text")))
