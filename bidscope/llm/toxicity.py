@@ -9,6 +9,7 @@ therefore moves the score little, even where the labels are skewed against it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
@@ -48,6 +49,9 @@ BEGINNINGS = (4, 5)
 
 REJECT_SCORE = 0.7
 
+# Different words that a task counts before it hands on their counts.
+COUNTED_WORDS = 200_000
+
 _WORDS = re.compile(r"\w+")
 
 
@@ -61,16 +65,34 @@ def word_features(text: str) -> set[str]:
     return words.union(*({word[:size] + "*" for word in others if len(word) > size} for size in BEGINNINGS))
 
 
-def _explode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts (``n``) and toxic texts (``a``) each word stands, for a part of them."""
+    counts: Counter[str] = Counter()
+    toxic: Counter[str] = Counter()
+    for batch in slices(batches):
+        for label, text in zip(batch.column("toxic").to_pylist(), texts(batch.column("text")), strict=True):
+            words = word_features(text)
+            counts.update(words)
+            if label:
+                toxic.update(words)
+        if len(counts) > COUNTED_WORDS:
+            yield _count_batch(counts, toxic)
+            counts.clear()
+            toxic.clear()
+    yield _count_batch(counts, toxic)
+
+
+def _count_batch(counts: Counter[str], toxic: Counter[str]) -> pa.RecordBatch:
+    words = list(counts)
+    return pa.record_batch(
+        [pa.array(words, pa.string()), pa.array([toxic[word] for word in words], pa.int64()), pa.array(counts.values(), pa.int64())], ["word", "a", "n"]
+    )
+
+
+def _telling_features(batches: Iterator[pa.RecordBatch], telling: frozenset[str]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        rows = [
-            (doc, label, word)
-            for doc, label, text in zip(batch.column("doc_id").to_pylist(), batch.column("toxic").to_pylist(), texts(batch.column("text")), strict=True)
-            for word in word_features(text)
-        ]
-        if rows:
-            docs, labels, words = zip(*rows, strict=True)
-            yield pa.record_batch([pa.array(docs, pa.int64()), pa.array(labels, pa.int32()), pa.array(words)], ["doc_id", "toxic", "word"])
+        words = [sorted(telling & word_features(text)) for text in texts(batch.column("text"))]
+        yield pa.record_batch([batch.column("doc_id"), batch.column("toxic"), pa.array(words, pa.list_(pa.string()))], ["doc_id", "toxic", "words"])
 
 
 def _xlogx(column: F.Column) -> F.Column:
@@ -79,7 +101,7 @@ def _xlogx(column: F.Column) -> F.Column:
 
 def _telling_words(words: DataFrame, toxic: int, total: int) -> DataFrame:
     """Words whose share differs between toxic and other texts beyond chance."""
-    counts = words.groupBy("word").agg(F.sum("toxic").cast("double").alias("a"), F.count("*").cast("double").alias("n"))
+    counts = words.groupBy("word").agg(F.sum("a").cast("double").alias("a"), F.sum("n").cast("double").alias("n"))
     a, b = F.col("a"), F.col("n") - F.col("a")
     c, d = toxic - a, (total - toxic) - b
     ratio = 2 * (
@@ -125,27 +147,28 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
     """Word weights learnt from the ``labels`` (``doc_id``, ``toxic`` 0 or 1) of ``documents``.
 
     Uses at most ``LABELLED_ROWS`` labelled rows. Rows whose id or label is null teach
-    nothing; without any labelled text every score is 0.5.
+    nothing; without any labelled text every score is 0.5. Of rows that share an id, the
+    smallest text and the largest label count.
     """
     chosen = (
         labels.where("doc_id is not null and toxic in (0, 1)")
-        .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+        .groupBy("doc_id")
+        .agg(F.max("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(LABELLED_ROWS)
     )
-    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    words = stored(labelled.mapInArrow(_explode_words, "doc_id long, toxic int, word string"), "labelled-words")
-    total, toxic = words.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    labelled = stored(
+        documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text")),
+        "labelled-texts",
+    )
+    total, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not total:
         return {"": 0.0}
-    telling = stored(_telling_words(words, toxic, total), "telling-words")
-    # Few words pass the test, and the labelled rows are bounded: this fits the driver.
-    kept = (
-        words.select("doc_id", "toxic").distinct().join(
-            words.join(telling, "word").groupBy("doc_id").agg(F.collect_set("word").alias("words")), "doc_id", "left"
-        )
-    ).select("toxic", F.coalesce("words", F.array().cast("array<string>")).alias("words"), "doc_id").orderBy("doc_id").collect()
-    return fit_weights([sorted(row.words) for row in kept], np.array([row.toxic for row in kept], float))
+    counts = labelled.select("toxic", "text").mapInArrow(_count_words, "word string, a long, n long")
+    # Few words pass the test, and the labelled rows are bounded: both fit the driver.
+    telling = frozenset(row.word for row in _telling_words(counts, toxic, total).collect())
+    rows = labelled.mapInArrow(partial(_telling_features, telling=telling), "doc_id long, toxic int, words array<string>").orderBy("doc_id").collect()
+    return fit_weights([row.words for row in rows], np.array([row.toxic for row in rows], float))
 
 
 def _scores(column: pa.Array, weights: dict[str, float]) -> np.ndarray:
