@@ -62,3 +62,12 @@ def with_geohash(df: DataFrame, long: str, lat: str, out: str = "geohash", preci
         for k in range(precision)
     ]
     return staged.withColumn(out, F.concat(*chars)).drop("_gh_x", "_gh_y", "_gh_code")
+
+
+def cell_box(cell: Column, length: int) -> dict[str, Column]:
+    """West, east, south and north edge, in degrees, of geohash cells of ``length`` characters."""
+    digits = "0123456789abcdefghijklmnopqrstuv"
+    bits = F.lpad(F.conv(F.translate(cell, ALPHABET, digits), 32, 2), 5 * length, "0")
+    x, y = (F.conv(F.regexp_replace(bits, "(.)(.?)", axis), 2, 10).cast("double") for axis in ("$1", "$2"))
+    width, height = 360.0 / 2 ** ((5 * length + 1) // 2), 180.0 / 2 ** (5 * length // 2)
+    return {"west": x * width - 180, "east": (x + 1) * width - 180, "south": y * height - 90, "north": (y + 1) * height - 90}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bidscope.operators import clicks as C
 from bidscope.operators.ids import with_primary_id
 from bidscope.operators.profiles import lookalike_scores
+from bidscope.operators.rings import click_rings
 from bidscope.plans import reference_sql as Q
 from bidscope.plans.profiles import DEFAULT_DAY, user_profiles
 from bidscope.sources.log import read_log_table
@@ -33,6 +34,11 @@ def lookalike_audience(spark: SparkSession, tables: str) -> DataFrame:
     return lookalike_scores(user_profiles(spark, tables), clickers)
 
 
+def click_fraud_rings(spark: SparkSession, tables: str) -> DataFrame:
+    """Dense groups of users and IP addresses that keep appearing together, with their clicks."""
+    return click_rings(read_log_table(spark, tables))
+
+
 CLICK_ATTRIBUTION_SQL = f"""
 WITH {Q.normalized_log()},
 events AS (

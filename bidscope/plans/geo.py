@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidscope.operators import geo as G
+from bidscope.operators import nearest as N
 from bidscope.operators.ids import with_primary_id
 from bidscope.plans import reference_sql as Q
 from bidscope.session import run_dir
@@ -145,3 +146,10 @@ def area_visit_counts(spark: SparkSession, tables: str) -> DataFrame:
 AREA_VISIT_COUNTS_SQL = (
     f"{_AREA_TAG_CTES}\nSELECT tag AS area, count(*) AS rows, count(DISTINCT user_id) AS users FROM area_tags GROUP BY 1"
 )
+
+
+def nearest_known_areas(spark: SparkSession, tables: str, cache_root: str | None = None) -> DataFrame:
+    """Names for the visited cells without a business area, taken from the nearest cell that has one."""
+    log = read_log_table(spark, tables)
+    cache, bound = refresh_area_cache(spark, tables, cache_root or run_dir(spark, "area_cache"), log)
+    return N.nearest_known_areas(G.with_cell(G.in_bounds(log.select("long", "lat"))), cache, bound)
