@@ -18,11 +18,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from bidscope.plans import approx, clicks, geo, identity, ingest, lookups, planning, profiles, reports, streams
+from bidscope.plans import approx, clicks, geo, identity, ingest, lookups, nightly, planning, profiles, reports, streams
 from bidscope.session import build_session
 from bidscope.sources.tables import TableFolder
 
-_MODULES = (reports, ingest, lookups, geo, profiles, identity, streams, approx, clicks, planning)
+_MODULES = (reports, ingest, lookups, geo, profiles, identity, streams, approx, clicks, planning, nightly)
 
 
 def jobs() -> dict:

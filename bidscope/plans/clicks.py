@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bidscope.operators import clicks as C
 from bidscope.operators.ids import with_primary_id
 from bidscope.operators.profiles import lookalike_scores
+from bidscope.operators.recommendations import recommended_apps
 from bidscope.operators.rings import click_rings
 from bidscope.plans import reference_sql as Q
 from bidscope.plans.profiles import DEFAULT_DAY, user_profiles
@@ -39,6 +40,11 @@ def click_fraud_rings(spark: SparkSession, tables: str) -> DataFrame:
     return click_rings(read_log_table(spark, tables))
 
 
+def app_recommendations(spark: SparkSession, tables: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """The ten apps that each user is likely to use next, learnt from the days before ``day``."""
+    return recommended_apps(read_log_table(spark, tables), day)
+
+
 CLICK_ATTRIBUTION_SQL = f"""
 WITH {Q.normalized_log()},
 events AS (
