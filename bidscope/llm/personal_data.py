@@ -1,31 +1,32 @@
 """Personal data in text: strict patterns, and a conditional random field beside them.
 
 The patterns find well-formed e-mail addresses, IP addresses, card numbers and
-international phone numbers. The field labels words by their shape and surroundings, and
-so also finds what the patterns miss, such as local phone numbers or account numbers.
+international phone numbers. The field labels every word by its shape and surroundings,
+and so also finds what the patterns miss: local phone numbers, account numbers, names,
+street addresses, birth dates and secrets.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 from pathlib import Path
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bidscope.llm.text import slices, texts
+from bidscope.llm.word_field import WordField, WordScores, train_field
 
 #: The small labelled table: a made-up sentence a line, personal data as [kind:text].
 LABELLED_SPANS = Path(__file__).with_name("labelled_spans.txt")
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*PATTERN_KINDS, "id", "account", "birth_date")
-LABELS = ("", *KINDS)
+KINDS = (*PATTERN_KINDS, "id", "account", "birth_date", "name", "address", "secret")
 
 
 class Span(NamedTuple):
@@ -90,195 +91,21 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
-_WORD = re.compile(r"\S+")
-_LONG_RUN = re.compile(r"(.)\1{4,}")
-_EDGES = "\"'()[]{}<>,;:!?."
-
-
-def _shape(word: str) -> str:
-    """The word with digits as d, capitals as X and other letters as x; runs end at five."""
-    word = word[:80]
-    word = "".join("d" if c.isdigit() else "X" if c.isupper() else "x" if c.isalpha() else c for c in word)
-    return _LONG_RUN.sub(lambda run: run[1] * 5, word)
-
-
-def _features(words: list[str], place: int) -> list[str]:
-    word = words[place]
-    core = word.strip(_EDGES)
-    before = words[place - 1] if place else "^"
-    after = words[place + 1] if place + 1 < len(words) else "$"
-    digits = sum(c.isdigit() for c in core)
-    return [
-        "any",
-        f"shape {_shape(core)}",
-        f"kinds {''.join(sorted(set(_shape(core))))}",
-        f"digits {min(digits, 20)}",
-        f"length {min(len(core), 25)}",
-        f"start {_shape(core[:3])}",
-        f"end {_shape(core[-3:])}",
-        f"before {before.strip(_EDGES).lower()[:20]}",
-        f"before shape {_shape(before[-4:])}",
-        f"after shape {_shape(after[:4])}",
-    ]
-
-
-class WordRun(NamedTuple):
-    """Neighbouring words that each have a digit or an @.
-
-    Other words are never personal data here, so the labels of one run do not depend on
-    another run, and each is a sequence of its own.
-    """
-
-    features: list[list[str]]
-    places: list[tuple[int, int]]
-
-
-def word_runs(text: str) -> Iterator[WordRun]:
-    offset = 0
-    for line in text.split("\n"):
-        if _TELLING.search(line):
-            matches = list(_WORD.finditer(line))
-            words = [match[0] for match in matches]
-            run = WordRun([], [])
-            for place, match in enumerate(matches):
-                if _TELLING.search(match[0]):
-                    run.features.append(_features(words, place))
-                    left = len(match[0]) - len(match[0].lstrip("\"'[]{}<>,;:!?."))
-                    right = len(match[0].rstrip("\"'[]{}<>,;:!?."))
-                    run.places.append((offset + match.start() + min(left, right), offset + match.start() + right))
-                elif run.places:
-                    yield run
-                    run = WordRun([], [])
-            if run.places:
-                yield run
-        offset += len(line) + 1
-
-
-class WordField:
-    """A linear-chain conditional random field over :class:`WordRun` sequences."""
-
-    def __init__(self, numbers: dict[str, int], emissions: np.ndarray, moves: np.ndarray) -> None:
-        self.numbers, self.emissions, self.moves = numbers, emissions, moves
-
-    def _scores(self, runs: list[WordRun]) -> np.ndarray:
-        """Emission scores of all words, run after run."""
-        own = [[self.numbers[name] for name in word if name in self.numbers] for run in runs for word in run.features]
-        counts = np.array([len(names) for names in own])
-        flat = np.fromiter((name for names in own for name in names), np.int64, counts.sum())
-        # "any" is a known feature of every word, so no segment is empty.
-        return np.add.reduceat(self.emissions[flat], np.concatenate([[0], np.cumsum(counts)[:-1]]))
-
-    def decode(self, runs: list[WordRun]) -> list[np.ndarray]:
-        """The most likely labels of every run, by Viterbi over all runs at once.
-
-        Runs are taken longest first; step t handles those that have a word t.
-        """
-        if not runs:
-            return []
-        scores = self._scores(runs)
-        lengths = np.array([len(run.places) for run in runs])
-        starts = np.cumsum(lengths) - lengths
-        order = np.argsort(-lengths, kind="stable")
-        lengths, starts = lengths[order], starts[order]
-        active = len(runs) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), side="right")
-        best, back = scores[starts], []
-        for step in range(1, lengths[0]):
-            count = active[step]
-            paths = best[:count, :, None] + self.moves
-            back.append(paths.argmax(axis=1))
-            best[:count] = paths.max(axis=1) + scores[starts[:count] + step]
-        labels = np.zeros(len(scores), np.int64)
-        current = best.argmax(axis=1)
-        for step in range(lengths[0] - 1, -1, -1):
-            count = active[step]
-            labels[starts[:count] + step] = current[:count]
-            if step:
-                current[:count] = back[step - 1][np.arange(count), current[:count]]
-        ends = np.cumsum([len(run.places) for run in runs])
-        return np.split(labels, ends[:-1])
-
-    def spans(self, batch: list[str]) -> list[list[Span]]:
-        """The labelled spans of each text; neighbours with one label are one span."""
-        owners, runs = [], []
-        for number, text in enumerate(batch):
-            for run in word_runs(text):
-                owners.append(number)
-                runs.append(run)
-        found: list[list[Span]] = [[] for _ in batch]
-        for owner, run, labels in zip(owners, runs, self.decode(runs), strict=True):
-            cuts = [0, *(np.flatnonzero(labels[1:] != labels[:-1]) + 1).tolist(), len(labels)]
-            for start, end in zip(cuts, cuts[1:], strict=False):
-                if labels[start]:
-                    found[owner].append(Span(LABELS[labels[start]], run.places[start][0], run.places[end - 1][1]))
-        return found
-
-
-def read_labelled(lines: list[str]) -> list[tuple[WordRun, list[int]]]:
-    """Runs and labels from sentences that mark personal data as ``[kind:text]``."""
-    examples = []
-    for line in lines:
-        text, labels = "", []
-        for place, part in enumerate(re.split(r"\[(\w+:[^\]]*)\]", line)):
-            kind, _, inner = part.partition(":") if place % 2 else ("", "", part)
-            labels += [LABELS.index(kind)] * len(inner)
-            text += inner
-        examples += [(run, [labels[start] for start, _ in run.places]) for run in word_runs(text)]
-    return examples
-
-
-def train_field(lines: list[str], ridge: float = 0.02, steps: int = 300) -> WordField:
-    """Fits the field to labelled sentences by gradient ascent on their likelihood."""
-    examples = read_labelled(lines)
-    numbers: dict[str, int] = defaultdict(lambda: len(numbers))
-    flat = [(word, numbers[name]) for word, names in enumerate(names for run, _ in examples for names in run.features) for name in names]
-    owners, features = np.array(flat).T
-    lengths = np.array([len(labels) for _, labels in examples])
-    starts, width = np.cumsum(lengths) - lengths, lengths.max()
-    truth = np.array([label for _, labels in examples for label in labels])
-    inside = np.arange(width) < lengths[:, None]
-    places = np.where(inside, starts[:, None] + np.arange(width), 0)
-    pairs = np.zeros((len(LABELS), len(LABELS)))
-    for _, labels in examples:
-        np.add.at(pairs, (labels[:-1], labels[1:]), 1)
-    emissions, moves = np.zeros((len(numbers), len(LABELS))), np.zeros_like(pairs)
-    squares = [np.full_like(emissions, 1e-6), np.full_like(moves, 1e-6)]
-    for _ in range(steps):
-        scores = np.zeros((len(truth), len(LABELS)))
-        np.add.at(scores, owners, emissions[features])
-        padded = scores[places]
-        forward, backward = padded.copy(), np.zeros_like(padded)
-        for step in range(1, width):
-            reached = padded[:, step] + np.logaddexp.reduce(forward[:, step - 1, :, None] + moves, axis=1)
-            forward[:, step] = np.where(inside[:, step, None], reached, forward[:, step - 1])
-        for step in range(width - 2, -1, -1):
-            onward = np.logaddexp.reduce(moves + (padded[:, step + 1] + backward[:, step + 1])[:, None, :], axis=2)
-            backward[:, step] = np.where(inside[:, step + 1, None], onward, 0.0)
-        total = np.logaddexp.reduce(forward[:, -1], axis=1)
-        expected = np.exp(forward + backward - total[:, None, None])[inside]
-        error = -expected
-        error[np.arange(len(truth)), truth] += 1
-        slope = np.zeros_like(emissions)
-        np.add.at(slope, features, error[owners])
-        seen = pairs.copy()
-        for step in range(1, width):
-            joint = forward[:, step - 1, :, None] + moves + (padded[:, step] + backward[:, step])[:, None, :] - total[:, None, None]
-            seen -= np.exp(joint)[inside[:, step]].sum(axis=0)
-        for weights, change, square in zip((emissions, moves), (slope - ridge * emissions, seen - ridge * moves), squares, strict=True):
-            square += change**2
-            weights += 0.3 * change / np.sqrt(square)
-    return WordField(dict(numbers), emissions, moves)
+def _apart(found: list[Span], strict: list[Span]) -> list[Span]:
+    """Those of ``found`` that overlap no span of ``strict``."""
+    strict = sorted(strict, key=lambda span: span.start)
+    starts, ends = [span.start for span in strict], [0, *accumulate((span.end for span in strict), max)]
+    return [span for span in found if ends[bisect_left(starts, span.end)] <= span.start]
 
 
 def _find(batches: Iterator[pa.RecordBatch], field: WordField) -> Iterator[pa.RecordBatch]:
+    scores = WordScores(field)
     for batch in slices(batches):
-        rows = texts(batch.column("text"))
-        found = []
-        for text, more in zip(rows, field.spans(rows), strict=True):
+        rows, found = texts(batch.column("text")), []
+        for text, labelled in zip(rows, field.spans(rows, scores), strict=True):
             strict = pattern_spans(text)
-            spans = [{**span._asdict(), "by_pattern": True} for span in strict]
-            spans += [
-                {**span._asdict(), "by_pattern": False} for span in more if all(span.end <= own.start or span.start >= own.end for own in strict)
-            ]
+            more = _apart([Span(KINDS[label - 1], start, end) for label, start, end in labelled], strict)
+            spans = [{**span._asdict(), "by_pattern": True} for span in strict] + [{**span._asdict(), "by_pattern": False} for span in more]
             found.append(sorted(spans, key=lambda span: (KINDS.index(span["kind"]), span["start"])))
         yield pa.record_batch([batch.column("doc_id"), pa.array(found, SPAN_TYPE)], ["doc_id", "spans"])
 
@@ -291,7 +118,7 @@ def personal_data(documents: DataFrame, labelled: list[str] | None = None) -> Da
     ``labelled`` are marked sentences to learn from, by default the library's. A null or
     empty text has no spans. Only ``doc_id`` and ``text`` are read.
     """
-    field = train_field(labelled if labelled is not None else LABELLED_SPANS.read_text("utf-8").splitlines())
+    field = train_field(labelled if labelled is not None else LABELLED_SPANS.read_text("utf-8").splitlines(), KINDS)
     return documents.select("doc_id", "text").mapInArrow(
         partial(_find, field=field), "doc_id long, spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
     )

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bidscope.llm import contamination, host_trust, licences, likelihood, mixing, near_duplicates, personal_data, quality, toxicity
+from bidscope.llm import contamination, host_trust, licences, likelihood, mixing, near_duplicates, personal_data, quality, toxicity, word_field
 from bidscope.llm.token_store import TextEncoder, build_perfect_hash, look_up, read_token_store, write_token_store
 
 # The extra columns bear names that the jobs use themselves.
@@ -124,22 +124,63 @@ def test_strict_patterns_of_personal_data():
     ]
 
 
-def test_field_finds_what_the_patterns_miss(spark, odd):
-    field = personal_data.train_field(personal_data.LABELLED_SPANS.read_text("utf-8").splitlines())
-    text = "Please phone 555 0177 204 today.\nIt sold 300 copies in 2019."
-    (spans,) = field.spans([text])
-    assert [(span.kind, text[span.start : span.end]) for span in spans] == [("phone", "555 0177 204")]
+def test_strict_patterns_equal_plain_searches():
+    source = random.Random(6)
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda found: all(int(part) <= 255 for part in found.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda found: 13 <= sum(map(str.isdigit, found)) <= 19 and personal_data.passes_luhn(re.sub("[ -]", "", found))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= sum(map(str.isdigit, found)) <= 15),
+    }
+    pieces = ["a", "b-c", "@", "@", ".", ".", " ", "-", "+", "(", ")", "7", "0", "25", "256", "4111 1111", "1111 1111", "1.2.3", "é"]
+    for _ in range(3000):
+        text = "".join(source.choices(pieces, k=source.randrange(25)))
+        wanted = [(kind, *match.span()) for kind, (pattern, right) in plain.items() for match in re.finditer(pattern, text) if right(match[0])]
+        assert [tuple(span) for span in personal_data.pattern_spans(text)] == wanted, text
+
+
+@pytest.fixture(scope="module")
+def field():
+    return word_field.train_field(personal_data.LABELLED_SPANS.read_text("utf-8").splitlines(), personal_data.KINDS)
+
+
+# All made up for the test.
+MARKED = [
+    "Please phone [phone:555 0177 204] today.\nIt sold 300 copies in 2019.",
+    "The account is [account:GB29 NWBK 6016 1331 9268 19] as agreed",
+    "He was born [birth_date:12 March 1980] in Bonn.",
+    "My name is [name:John Carter].",
+    "She lives at [address:14 Baker Street, London].",
+    "The password is [secret:s3cretPass99] now",
+    "[secret:api_key=ab12cd34ef56]",
+]
+
+
+def test_field_finds_whole_spans_that_the_patterns_miss(spark, odd, field):
+    for line in MARKED:
+        text, marked = re.sub(r"\[\w+:([^]]*)\]", r"\1", line), re.findall(r"\[(\w+):([^]]*)\]", line)
+        (spans,) = field.spans([text], word_field.WordScores(field))
+        assert [(personal_data.KINDS[label - 1], text[start:end]) for label, start, end in spans] == marked
     assert [row.spans for row in personal_data.personal_data(odd).collect()] == [[]] * len(ODD)
 
 
-def test_viterbi_equals_the_best_of_all_paths():
-    field = personal_data.train_field(personal_data.LABELLED_SPANS.read_text("utf-8").splitlines()[:20], steps=30)
-    runs = list(personal_data.word_runs("call 555 0134 992 or a@b 12\nsee 3"))
-    for run, labels in zip(runs, field.decode(runs), strict=True):
-        scores = field._scores([run])
-        paths = np.array(np.meshgrid(*[range(scores.shape[1])] * len(scores))).reshape(len(scores), -1).T
-        totals = scores[np.arange(len(scores)), paths].sum(axis=1) + field.moves[paths[:, :-1], paths[:, 1:]].sum(axis=1)
-        assert tuple(paths[totals.argmax()]) == tuple(labels)
+def test_spans_are_the_same_in_small_blocks_and_after_forgetting(monkeypatch, field):
+    texts = [re.sub(r"\[\w+:([^]]*)\]", r"\1", line) for line in MARKED] + ["", " \n\n", "x" * 100_000]
+    whole = field.spans(texts, word_field.WordScores(field))
+    monkeypatch.setattr(word_field, "BLOCK_WORDS", 1)
+    monkeypatch.setattr(word_field, "KEPT_WORDS", 3)
+    assert field.spans(texts, word_field.WordScores(field)) == whole
+
+
+def test_viterbi_equals_the_best_of_all_paths(field):
+    lines = ["call 555 0134 992 now", "born 12 May 1980", "the cat sat", "Mr. Alan Ford"]
+    scores, starts = word_field.WordScores(field).of_lines([line.split() for line in lines])
+    labels = field.best_labels(scores, starts)
+    for start, end in zip(starts, [*starts[1:], len(scores)], strict=True):
+        own = scores[start:end]
+        paths = np.array(np.meshgrid(*[range(own.shape[1])] * len(own))).reshape(len(own), -1).T
+        totals = own[np.arange(len(own)), paths].sum(axis=1) + field.moves[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        assert tuple(paths[totals.argmax()]) == tuple(labels[start:end])
 
 
 def test_toxicity_learns_insults_and_not_groups(spark, odd):
