@@ -252,6 +252,18 @@ def test_long_chain_converges(spark):
     assert [r.component for r in comps if r.id == 10_000] == [10_000]
 
 
+def test_text_ids_are_joined_by_their_numbers(spark, monkeypatch):
+    kinds = []
+    large_star = ID._large_star
+    monkeypatch.setattr(ID, "_large_star", lambda edges, hot: kinds.append(dict(edges.dtypes)["a"]) or large_star(edges, hot))
+    # "b" is only an end of links, "é" sorts after "z" and "alone" has no link.
+    edges = spark.createDataFrame([("z", "b"), ("é", "b"), ("é", "é"), ("B", "C"), (None, "z")], "src string, dst string")
+    vertices = spark.createDataFrame([("z",), ("é",), ("B",), ("C",), ("alone",), (None,)], "id string")
+    found = {row.id: row.component for row in ID.connected_components(edges, vertices).collect()}
+    assert found == {"z": "b", "é": "b", "B": "B", "C": "B", "alone": "alone", None: None}
+    assert set(kinds) == {"bigint"}
+
+
 def test_merged_profile_example(spark):
     log = log_rows(spark, [
         {"sessionid": "1", "imei": "a", "mac": "b", "adplatformproviderid": 1},

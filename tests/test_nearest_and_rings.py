@@ -5,7 +5,8 @@ import random
 
 from bidscope.functions.geohash import ALPHABET, with_geohash
 from bidscope.operators.nearest import nearest_cells, nearest_known_areas
-from bidscope.operators.rings import click_rings
+from bidscope.operators.rings import click_rings, dense_cores
+from bidscope.sources.tables import stored
 from tests.test_edge_cases import log_rows
 
 
@@ -92,5 +93,15 @@ def test_rings_match_peeling_member_by_member(spark):
     assert sum(row.clicks for (kind, _), row in found.items() if kind == "ip") == clicks
 
 
+def test_only_members_whose_core_fell_tell_their_partners(spark, monkeypatch):
+    told = []
+    monkeypatch.setattr("bidscope.operators.rings.bounded_broadcast", lambda rows, bound: told.append(bound) or rows)
+    # A full group of 6 users and 6 addresses, and a chain that comes apart from its ends.
+    pairs = [(user, 100 + ip) for user in range(6) for ip in range(6)] + [(n, n + 1) for n in range(200, 208)]
+    links = stored(spark.createDataFrame(pairs + [(b, a) for a, b in pairs], "id bigint, partner bigint"), "links")
+    assert {row.id: row.core for row in dense_cores(links).collect()} == dict.fromkeys([*range(6), *range(100, 106)], 6)
+    assert told == [21, 2, 2, 2, 1]
+
+
 def test_an_empty_log_has_no_rings(spark):
     assert click_rings(log_rows(spark, [{"imei": "1"}])).collect() == []
