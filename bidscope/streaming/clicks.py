@@ -88,9 +88,14 @@ def read_click_attribution(spark: SparkSession, output: str) -> DataFrame:
 
 def _count_day(key: tuple[str, str], parts: Iterator[pd.DataFrame], state: GroupState, cap: int) -> Iterator[pd.DataFrame]:
     """Adds a batch's impressions to one user's day. The state holds their number and the
-    first ``cap + 1`` times, of which the last one passed the cap."""
+    first ``cap + 1`` times, of which the last one passed the cap.
+
+    Every call gives a row, also for a day within the cap or one let go: a Python worker
+    keeps the states of all calls until enough rows have come from them to be sent on.
+    """
     if state.hasTimedOut:
         state.remove()
+        yield pd.DataFrame({"user_id": [key[0]], "day": [key[1]], "passed_at": [None], "impressions": [0]})
         return
     impressions, earliest = state.get if state.exists else (0, [])
     arrived = 0
@@ -101,8 +106,8 @@ def _count_day(key: tuple[str, str], parts: Iterator[pd.DataFrame], state: Group
     state.update((impressions, list(earliest)))
     # The watermark follows the times of arrival and passes this one after the idle time.
     state.setTimeoutTimestamp(arrived)
-    if impressions > cap:
-        yield pd.DataFrame({"user_id": [key[0]], "day": [key[1]], "passed_at": [earliest[cap]], "impressions": [impressions]})
+    passed_at = earliest[cap] if impressions > cap else None
+    yield pd.DataFrame({"user_id": [key[0]], "day": [key[1]], "passed_at": [passed_at], "impressions": [impressions]})
 
 
 def start_cap_alerts(
@@ -116,9 +121,10 @@ def start_cap_alerts(
     shown = with_primary_id(log.where(is_impression())).select(
         "user_id", F.substring("requestdate", 1, 10).alias("day"), "requestdate", F.current_timestamp().alias("arrived")
     )
-    alerts = shown.withWatermark("arrived", IDLE_TIME).groupBy("user_id", "day").applyInPandasWithState(
+    days = shown.withWatermark("arrived", IDLE_TIME).groupBy("user_id", "day").applyInPandasWithState(
         partial(_count_day, cap=cap), ALERTS, SEEN, "update", GroupStateTimeout.EventTimeTimeout
     )
+    alerts = days.where(F.col("impressions") > cap)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")

@@ -1,14 +1,16 @@
 """Streams: counts across batches and restarts equal the batch answers."""
 
 import os
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from bidscope.layout import LOG_COLUMNS, LOG_SCHEMA
 from bidscope.plans import streams as S
 from bidscope.sources.log import normalize_log
-from bidscope.streaming.clicks import read_cap_alerts, read_click_attribution, start_cap_alerts, start_click_attribution
+from bidscope.streaming.clicks import _count_day, read_cap_alerts, read_click_attribution, start_cap_alerts, start_click_attribution
 from bidscope.streaming.reports import start_location_report, start_order_pacing
 from bidscope.streaming.words import (
     read_batch_counts,
@@ -127,6 +129,20 @@ def test_registered_click_and_cap_streams(spark, sf0001):
     assert_same(S.frequency_cap_alerts(spark, sf0001), S.FREQUENCY_CAP_ALERTS_SQL, sf0001)
 
 
+def test_every_day_gives_a_row_so_that_states_are_sent_on():
+    state = SimpleNamespace(hasTimedOut=False, exists=False, update=lambda new: None, setTimeoutTimestamp=lambda time: None, remove=lambda: None)
+    times = ["2026-06-05 10:00:02", "2026-06-05 10:00:00", "2026-06-05 10:00:01"]
+
+    def rows(count):
+        part = pd.DataFrame({"requestdate": times[:count], "arrived": pd.Timestamp("2026-06-05")})
+        return [tuple(row) for found in _count_day(("IM: 1", "2026-06-05"), iter([part]), state, cap=2) for row in found.itertuples(index=False)]
+
+    assert rows(2) == [("IM: 1", "2026-06-05", None, 2)]
+    assert rows(3) == [("IM: 1", "2026-06-05", times[0], 3)]
+    state.hasTimedOut = True
+    assert rows(1) == [("IM: 1", "2026-06-05", None, 0)]
+
+
 def _line(mode, session, time, order=0):
     """A raw log line, made up for the test."""
     fields = {"requestmode": mode, "iseffective": 1, "sessionid": session, "requestdate": time, "adorderid": order}
