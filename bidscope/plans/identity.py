@@ -9,7 +9,7 @@ from bidscope.operators import identity as ID
 from bidscope.operators.ids import with_all_ids
 from bidscope.operators.profiles import pack_profiles
 from bidscope.plans import reference_sql as Q
-from bidscope.plans.profiles import DEFAULT_DAY, open_profile_store, user_profiles
+from bidscope.plans.profiles import DEFAULT_DAY, open_profile_store, tag_counts
 from bidscope.session import ensure_checkpoint_dir, run_dir
 from bidscope.sources.log import read_log_table
 from bidscope.sources.tables import read_table
@@ -53,7 +53,7 @@ def hub_identifiers(spark: SparkSession, tables: str) -> DataFrame:
 
 def merged_profiles(spark: SparkSession, tables: str, cache_root: str | None = None) -> DataFrame:
     """One profile per identity: tag weights summed over its device IDs, members as weight-0 tags."""
-    return ID.merged_profiles(user_profiles(spark, tables, cache_root), device_components(spark, tables))
+    return ID.merged_profiles(tag_counts(spark, tables, cache_root), device_components(spark, tables))
 
 
 def merged_profile_store(

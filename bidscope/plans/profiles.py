@@ -77,10 +77,10 @@ def custom_taggers(spark: SparkSession, tables: str, taggers=None) -> DataFrame:
     return PR.user_profiles(TG.apply_taggers(identified_log(spark, tables), taggers, ["user_id"]))
 
 
-def user_profiles(
+def tag_counts(
     spark: SparkSession, tables: str, cache_root: str | None = None, users: DataFrame | None = None
 ) -> DataFrame:
-    """Total weight of every tag per primary user ID, for all users or the few in ``users``.
+    """The tags per primary user ID with their weights; a user's tag may come in several rows.
 
     The area cache is refreshed first, in one pass over the coordinates of the whole log.
     """
@@ -90,7 +90,14 @@ def user_profiles(
     rows = with_primary_id(log)
     if users is not None:
         rows = rows.join(F.broadcast(users), "user_id", "left_semi")
-    return PR.user_profiles(TG.counted_tags(with_cell_if_in_bounds(rows), words, cache, words_bound, cache_bound))
+    return TG.counted_tags(with_cell_if_in_bounds(rows), words, cache, words_bound, cache_bound)
+
+
+def user_profiles(
+    spark: SparkSession, tables: str, cache_root: str | None = None, users: DataFrame | None = None
+) -> DataFrame:
+    """Total weight of every tag per primary user ID, for all users or the few in ``users``."""
+    return PR.user_profiles(tag_counts(spark, tables, cache_root, users))
 
 
 def packed_profiles(spark: SparkSession, tables: str, cache_root: str | None = None) -> DataFrame:

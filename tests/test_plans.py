@@ -3,7 +3,7 @@
 import pytest
 
 from bidscope.__main__ import jobs
-from bidscope.plans import lookups, profiles, reports
+from bidscope.plans import identity, lookups, profiles, reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -38,6 +38,11 @@ def test_row_tags_scan_the_log_once(spark, sf001):
     assert sum("bid_log.parquet" in line for line in text.splitlines() if "FileScan" in line) == 1
 
 
+def test_merged_profiles_are_summed_once(spark, sf0001):
+    text = plan_text(identity.merged_profiles(spark, sf0001))
+    assert "keys=[component" in text and "keys=[user_id" not in text
+
+
 CHEAP = [
     "location_report", "media_report", "all_dimension_reports", "row_tags", "keyword_tags",
     "app_tags_with_fallback", "in_bounds_points", "geohash_cells", "reply_areas", "primary_ids",
