@@ -10,9 +10,9 @@ from bidscope.operators.ids import with_all_ids
 from bidscope.operators.profiles import pack_profiles
 from bidscope.plans import reference_sql as Q
 from bidscope.plans.profiles import DEFAULT_DAY, open_profile_store, tag_counts
-from bidscope.session import ensure_checkpoint_dir, run_dir
+from bidscope.session import run_dir
 from bidscope.sources.log import read_log_table
-from bidscope.sources.tables import read_table
+from bidscope.sources.tables import read_table, stored
 
 
 def _rows_with_ids(spark: SparkSession, tables: str) -> DataFrame:
@@ -35,8 +35,7 @@ def device_components(spark: SparkSession, tables: str) -> DataFrame:
     The edges are materialized once and the vertices taken from them, so the log is
     read a single time.
     """
-    ensure_checkpoint_dir(spark)
-    edges = ID.identity_edges(_rows_with_ids(spark, tables)).checkpoint()
+    edges = stored(ID.identity_edges(_rows_with_ids(spark, tables)), "identity-edges")
     return ID.connected_components(edges, ID.edge_vertices(edges))
 
 
@@ -60,10 +59,9 @@ def merged_profile_store(
     spark: SparkSession, tables: str, store_root: str | None = None, day: str = DEFAULT_DAY
 ) -> DataFrame:
     """Store the merged profiles under ``day``, keyed by identity; returns the stored rows."""
-    packed = (
-        pack_profiles(merged_profiles(spark, tables), key="component")
-        .withColumnRenamed("component", "user_id")
-        .checkpoint()
+    packed = stored(
+        pack_profiles(merged_profiles(spark, tables), key="component").withColumnRenamed("component", "user_id"),
+        "packed-identities",
     )
     store = open_profile_store(spark, tables, store_root or run_dir(spark, "profile_store"))
     store.upsert_day(day, packed)

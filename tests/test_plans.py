@@ -1,6 +1,7 @@
 """Physical plans: pruned scans, broadcast lookups, partial aggregation, no Python."""
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from bidscope.__main__ import jobs
 from bidscope.plans import identity, lookups, profiles, reports
@@ -43,6 +44,11 @@ def test_merged_profiles_are_summed_once(spark, sf0001):
     assert "keys=[component" in text and "keys=[user_id" not in text
 
 
+def test_identities_are_kept_as_compressed_tables(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: pytest.fail("a checkpoint holds uncompressed rows"))
+    assert identity.merged_profile_store(spark, sf0001).count() > 0
+
+
 CHEAP = [
     "location_report", "media_report", "all_dimension_reports", "row_tags", "keyword_tags",
     "app_tags_with_fallback", "in_bounds_points", "geohash_cells", "reply_areas", "primary_ids",
