@@ -18,7 +18,7 @@ from bidscope.functions.text import not_blank
 from bidscope.operators.clicks import is_click
 from bidscope.operators.identity import connected_components, numbered
 from bidscope.operators.ids import with_primary_id
-from bidscope.operators.joins import bounded_broadcast
+from bidscope.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 from bidscope.sources.tables import stored
 
 # First character of a member's key. Users sort before addresses, so the smallest key of
@@ -38,12 +38,19 @@ def dense_cores(links: DataFrame) -> DataFrame:
         links.groupBy("id").agg(F.count("*").alias("core")).select("id", F.lit(0).cast("bigint").alias("before"), "core", no_levels.alias("levels")),
         "partner-levels",
     )
+    counted = False
     while fallen := members.where("core <> before").count():
         news = members.where("core <> before").select(F.col("id").alias("partner"), "before", "core")
         # A partner leaves its old level and enters the new one; level 1 is in no dense group.
         moves = F.inline(F.array(*[F.struct(F.col(at).alias("level"), F.lit(n).alias("n")) for at, n in (("before", -1), ("core", 1))]))
-        moved = links.join(bounded_broadcast(news, fallen), "partner").select("id", moves).where("level > 1")
-        left = members.where("core > 1")
+        told = links.join(bounded_broadcast(news, fallen), "partner").select("id", moves).where("level > 1")
+        moved = stored(told.groupBy("id", "level").agg(F.sum("n").alias("n")), "level-moves")
+        left, same = members.where("core > 1"), None
+        if counted and moved.count() <= BROADCAST_MAX_ROWS:
+            # Members that were told nothing keep their levels and need no shuffle.
+            reached_by = F.broadcast(moved.select("id").distinct())
+            same = left.join(reached_by, "id", "left_anti").select("id", F.col("core").alias("before"), "core", "levels")
+            left = left.join(reached_by, "id", "left_semi")
         levels = (
             moved.select("id", "level", "n", F.lit(None).cast("bigint").alias("before"))
             .unionAll(left.select("id", F.inline("levels"), F.lit(None)))
@@ -52,16 +59,17 @@ def dense_cores(links: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n"), F.max("before").alias("before"))
         )
         reached = levels.withColumn("reached", F.least("level", F.sum("n").over(highest_first)))
-        members = stored(
+        changed = (
             reached.groupBy("id")
             .agg(
                 F.max("before").alias("before"),
                 F.max("reached").alias("core"),
                 F.collect_list(F.when(F.col("n") > 0, F.struct("level", "n"))).alias("levels"),
             )
-            .where("before is not null"),
-            "partner-levels",
+            .where("before is not null")
         )
+        counted = True
+        members = stored(changed if same is None else changed.unionAll(same), "partner-levels")
     return members.where("core > 1").select("id", "core")
 
 

@@ -96,11 +96,11 @@ def test_rings_match_peeling_member_by_member(spark):
 def test_only_members_whose_core_fell_tell_their_partners(spark, monkeypatch):
     told = []
     monkeypatch.setattr("bidscope.operators.rings.bounded_broadcast", lambda rows, bound: told.append(bound) or rows)
-    # A full group of 6 users and 6 addresses, and a chain that comes apart from its ends.
-    pairs = [(user, 100 + ip) for user in range(6) for ip in range(6)] + [(n, n + 1) for n in range(200, 208)]
+    # A full group of 6 users and 6 addresses, a chain that comes apart from its ends and a star.
+    pairs = [(user, 100 + ip) for user in range(6) for ip in range(6)] + [(n, n + 1) for n in range(200, 208)] + [(300, 301), (300, 302)]
     links = stored(spark.createDataFrame(pairs + [(b, a) for a, b in pairs], "id bigint, partner bigint"), "links")
     assert {row.id: row.core for row in dense_cores(links).collect()} == dict.fromkeys([*range(6), *range(100, 106)], 6)
-    assert told == [21, 2, 2, 2, 1]
+    assert told == [24, 3, 2, 2, 1]
 
 
 def test_an_empty_log_has_no_rings(spark):
