nearest_known_areas: compare cosines to leave far parts of the map

Symptom: The search for the nearest known cell took most of the job's CPU time, though it moves little data.
Evidence: On ten times sf0.1 the search stage used 65 of about 84 JVM CPU seconds. It worked out a long distance formula twice for each pair of a cell and a part of the map.
Fix: The distance to a part now comes from cosines in a shorter formula, and the look after the new limit uses the distance kept with the pair. Final distances are worked out as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1633 -> 579 s, shuffle 0.14 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 107 -> 17 s, peak JVM execution memory of a task 360 -> 360 MB; at 6 GB of input CPU 8822 -> 1967 s, shuffle 0.85 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 647 -> 78 s, peak JVM execution memory of a task 852 -> 818 MB; with hot keys, at 1 GB of input CPU 1717 -> 525 s, shuffle 0.14 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 108 -> 14 s, peak JVM execution memory of a task 360 -> 360 MB.

@@ -18,8 +18,11 @@ from bidscope.sources.tables import stored
 
 EARTH_RADIUS_M = 6_371_000.0
 
+# The most by which a distance that is taken from a cosine can be too large.
+COSINE_ERROR_M = 0.5
+
 # Distances that round to the same metre are equal, so parts this much farther stay open.
-ROUNDING_M = 1.0
+ROUNDING_M = 1.0 + COSINE_ERROR_M
 
 
 def metres(south: Column, north: Column, turn: Column) -> Column:
@@ -38,15 +41,17 @@ def _turn(one: Column, other: Column) -> Column:
 def _metres_to_box(lat: Column, long: Column) -> Column:
     """Least distance from a point to the box ``west, east, south, north`` of its row.
 
-    It lies on the box's nearest meridian, at the latitude nearest to where a great circle
-    meets that meridian at a right angle, or at one of its ends.
+    It lies on the box's nearest meridian, where a great circle from the point meets that
+    meridian at a right angle (the foot), or at one of its ends. Comparing the cosines of
+    angles keeps this short, as a join tests it for every pair.
     """
-    turn = F.when(long.between(F.col("west"), F.col("east")), 0.0).otherwise(
-        F.least(_turn(long, F.col("west")), _turn(long, F.col("east")))
+    turn = F.when(long.between(F.col("west"), F.col("east")), 1.0).otherwise(
+        F.greatest(*[F.cos(F.radians(long - F.col(edge))) for edge in ("west", "east")])
     )
-    foot = F.degrees(F.atan2(F.sin(F.radians(lat)), F.cos(F.radians(lat)) * F.cos(F.radians(turn))))
-    inside = F.least(F.greatest(foot, "south"), "north")
-    return F.least(*[metres(lat, place, turn) for place in (inside, F.col("south"), F.col("north"))])
+    up, out = F.sin(F.radians(lat)), F.cos(F.radians(lat)) * turn
+    ends = [up * F.sin(F.radians(end)) + out * F.cos(F.radians(end)) for end in ("south", "north")]
+    foot = F.degrees(F.atan2(up, out)).between(F.col("south"), F.col("north"))
+    return EARTH_RADIUS_M * F.acos(F.least(F.lit(1.0), F.when(foot, F.hypot(up, out)).otherwise(F.greatest(*ends))))
 
 
 def _with_centre(cells: DataFrame, lat: str, long: str) -> DataFrame:
@@ -75,8 +80,8 @@ def nearest_cells(cells: DataFrame, known: DataFrame, known_bound: int | None =
         near = part.join(bounded_broadcast(inner, known_bound), "part").where(_metres_to_box(lat, long) <= F.col("limit") + ROUNDING_M)
         near = near.withColumn("distance", metres(lat, F.col("spot.spot_lat"), _turn(long, F.col("spot.spot_long"))))
         if length < CELL_PRECISION:
-            near = near.withColumn("limit", F.least("limit", F.min("distance").over(so_far)))
-            near = near.where(_metres_to_box(lat, long) <= F.col("limit") + ROUNDING_M)
+            near = near.withColumn("to_box", _metres_to_box(lat, long)).withColumn("limit", F.least("limit", F.min("distance").over(so_far)))
+            near = near.where(F.col("to_box") <= F.col("limit") + ROUNDING_M)
             part = near.select("geohash", "lat", "long", "limit", F.col("inner").alias("part"))
     best = near.groupBy("geohash").agg(F.min(F.struct(F.round("distance").cast("long").alias("distance_m"), "inner")).alias("best"))
     return best.select("geohash", F.col("best.inner").alias("near_geohash"), "best.distance_m")

@@ -41,6 +41,14 @@ def test_nearest_cells_match_a_search_of_all(spark):
         assert found == {row.geohash: min((_metres(row.geohash, place), place) for place in places) for row in cells.collect()}
 
 
+def test_distance_to_a_part_of_the_map_is_kept_for_the_second_look(spark):
+    cells, known = _cells(spark, [(116.4, 39.9)]), _cells(spark, [(116.5, 39.8), (100.0, 20.0)])
+    plan = nearest_cells(cells, known, 2)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if " Filter " in line or "- Filter " in line]
+    assert any("to_box" in line for line in filters)
+    assert not any("ATAN2" in line for line in filters)
+
+
 def test_odd_cache_entries_are_no_known_cells(spark):
     visited = spark.createDataFrame([("wx4g0000",), ("wx4g0000",), ("wx4g0001",)], "geohash string")
     odd = [("wx4g0002", ""), ("wx4g0003", ",,"), ("wx4", "Near"), ("wx4g000a", "Not a cell"), ("", "None")]
