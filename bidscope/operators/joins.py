lookalike_audience: read the tag counts once when the lookups are small

Symptom: The profiles behind the audience read their stored tag counts three times, for plain tags, keywords and business areas.
Evidence: On sf0.1-sized tables 828,672 of the 1,715,419 rows read came from these three reads of 276,224 counts.
Fix: With lookups small enough to broadcast, one pass over the counts names all three kinds of tag. Larger lookups are joined as before. All jobs that build profiles share this step.
Effect: at 1 GB of input CPU 750 -> 808 s, shuffle 3.47 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.35 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3336 -> 3397 s, shuffle 19.55 -> 19.51 GB, spill 4.26 -> 4.47 GB, read 14.03 -> 7.63 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 711 -> 726 s, shuffle 3.48 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.35 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def fits_broadcast(row_bound: int | None, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``row_bound`` proves a lookup small enough to be broadcast."""
+    return row_bound is not None and row_bound <= max_rows
+
+
 def bounded_broadcast(small: DataFrame, row_bound: int | None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only when ``row_bound`` proves ``small`` has at most ``max_rows`` rows.
 
     Without a proven bound the side is left as is: Spark then shuffles both sides, and
     adaptive execution may still switch to a broadcast once it has measured the side.
     """
-    if row_bound is not None and row_bound <= max_rows:
+    if fits_broadcast(row_bound, max_rows):
         return F.broadcast(small)
     return small

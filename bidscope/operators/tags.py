@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bidscope.functions.text import not_blank
 from bidscope.operators.geo import split_areas
-from bidscope.operators.joins import bounded_broadcast
+from bidscope.operators.joins import bounded_broadcast, fits_broadcast
 from bidscope.sources.tables import stored
 
 TAG_ARRAY = "array<struct<tag:string,weight:bigint>>"
@@ -187,19 +187,28 @@ def counted_tags(
     """``(user_id, tag, weight)`` of the plain tags, listed keywords and business areas.
 
     ``cells`` (``geohash``, ``areas``) names the areas of each row's ``cell``. Tags,
-    keywords and cells are counted per user first, so the lookups see each once, and
-    plain tags take no part in them. A tag may come in several rows.
+    keywords and cells are counted per user first, so the lookups see each once. A tag may
+    come in several rows.
+
+    Lookups small enough to broadcast name all counts in one pass. Otherwise the counts are
+    read for each kind of tag, so that plain tags stay out of the shuffles of the joins.
     """
     counted = stored(
         _candidates(rows, ["user_id"], F.col("cell")).groupBy("user_id", "tag", "token", "cell").agg(F.count("*").alias("weight")),
         "tag-counts",
     )
-    listed = bounded_broadcast(words.select(F.col("word").alias("token")), words_bound)
     areas = bounded_broadcast(cells.select(F.col("geohash").alias("cell"), "areas"), cells_bound)
+    keyword = F.concat(F.lit("K"), F.col("token"))
+    if fits_broadcast(words_bound) and fits_broadcast(cells_bound):
+        listed = words.select(F.col("word").alias("token"), F.lit(True).alias("listed")).distinct()
+        named = counted.join(F.broadcast(listed), "token", "left").join(areas, "cell", "left")
+        names = F.when(F.col("tag").isNotNull(), F.array("tag")).when(F.col("listed"), F.array(keyword)).otherwise(split_areas(F.col("areas")))
+        return named.select("user_id", F.explode(names).alias("tag"), "weight")
+    listed = bounded_broadcast(words.select(F.col("word").alias("token")), words_bound)
     keywords = counted.where("token is not null").join(listed, "token", "left_semi")
     located = counted.where("cell is not null").join(areas, "cell")
     return (
         counted.where("tag is not null").select("user_id", "tag", "weight")
-        .unionByName(keywords.select("user_id", F.concat(F.lit("K"), F.col("token")).alias("tag"), "weight"))
+        .unionByName(keywords.select("user_id", keyword.alias("tag"), "weight"))
         .unionByName(located.select("user_id", F.explode(split_areas(F.col("areas"))).alias("tag"), "weight"))
     )

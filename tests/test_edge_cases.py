@@ -447,5 +447,7 @@ def test_profiles_count_every_kind_of_tag(spark):
     for bound in (2, None):
         tags = TG.counted_tags(rows, words, cells, bound, bound).groupBy("tag").agg(F.sum("weight").alias("weight")).collect()
         assert {row.tag: row.weight for row in tags} == expected
+        again = TG.counted_tags(rows.withColumn("cell", F.lit(None).cast("string")), words.union(words), cells, bound, bound).collect()
+        assert {row.tag: row.weight for row in again if row.tag in ("Kkw1", "A", "B")} == {"Kkw1": 3}
     by_row = TG.tag_rows(rows, ["user_id"], words).groupBy("tag").count().collect()
     assert {row.tag: row["count"] for row in by_row} == {tag: weight for tag, weight in expected.items() if tag not in "AB"}

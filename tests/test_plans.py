@@ -34,6 +34,10 @@ def test_all_dimension_reports_scan_the_log_once(spark, sf001):
     assert sum("bid_log.parquet" in line for line in text.splitlines() if "FileScan" in line) == 1
 
 
+def test_profiles_read_the_counts_and_each_lookup_once(spark, sf001):
+    assert plan_text(profiles.user_profiles(spark, sf001)).count("FileScan") == 3
+
+
 def test_row_tags_scan_the_log_once(spark, sf001):
     text = plan_text(profiles.row_tags(spark, sf001))
     assert sum("bid_log.parquet" in line for line in text.splitlines() if "FileScan" in line) == 1
